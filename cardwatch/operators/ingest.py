@@ -184,4 +184,5 @@ def bronze_rows(messages: DataFrame, ingested_at: Column | None = None) -> DataF
         (ingested_at if ingested_at is not None else F.current_timestamp()).alias("ingested_at"),
         F.lit(1).cast("smallint").alias("schema_version"),
         "broker_ts",
+        "customer_name",
     )

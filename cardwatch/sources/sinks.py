@@ -21,3 +21,27 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
     """Write ``df`` as a Parquet table and return the stored table."""
     write_table(df, path, "overwrite", partition_by)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows whose ``key`` is not stored yet.
+
+    Loading the same input twice adds no row: rows whose key is already in the
+    table are skipped by a left-anti join on the key columns, and rows are
+    deduplicated on the key within the batch.  This assumes a single writer.
+    """
+    batch = rows.dropDuplicates(key)
+    stored = read_if_exists(spark, path)
+    if stored is not None:
+        batch = batch.join(stored.select(*key), key, "left_anti")
+    batch.write.mode("append").parquet(path)
