@@ -56,9 +56,9 @@ def _moments(n: Column, s1: Column, s2: Column, scale: float):
     exact = F.try_subtract(F.try_multiply(nd, s2.cast(_D38)), F.try_multiply(s1.cast(_D38), s1.cast(_D38)))
     approx = n.cast("double") * s2.cast("double") - s1.cast("double") * s1.cast("double")
     numerator = F.coalesce(exact.cast("double"), approx)
-    mean = F.when(n > 0, s1.cast("double") / n / scale).otherwise(F.lit(0.0))
-    m2 = F.when(n > 0, F.greatest(numerator, F.lit(0.0)) / n / (scale * scale)).otherwise(F.lit(0.0))
-    sd = F.when(n >= 2, F.sqrt(m2 / (n - 1))).otherwise(F.lit(0.0))
+    mean = F.when(n > 0, F.try_divide(s1.cast("double"), n * scale)).otherwise(F.lit(0.0))
+    m2 = F.when(n > 0, F.try_divide(F.greatest(numerator, F.lit(0.0)), n * (scale * scale))).otherwise(F.lit(0.0))
+    sd = F.when(n >= 2, F.sqrt(F.try_divide(m2, n - 1))).otherwise(F.lit(0.0))
     return mean, m2, sd
 
 
@@ -172,7 +172,7 @@ def customer_history(
         distance.alias("distance_km"),
         hours.alias("hours"),
     )
-    return out.withColumn("speed_kmh", F.when(F.col("hours") > 0, F.col("distance_km") / F.col("hours")))
+    return out.withColumn("speed_kmh", F.when(F.col("hours") > 0, F.try_divide(F.col("distance_km"), F.col("hours"))))
 
 
 def running_stats(hist: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def _gate(s: RuleSettings, rule_id: str, cond: Column) -> Column:
 def high_value(s: RuleSettings = DEFAULT_SETTINGS):
     """FR-001: amount far above the customer's earlier mean. Returns (triggered, score)."""
     n, m = F.col("amount_count"), F.col("amount_mean")
-    ratio = F.col("amount").cast("double") / (m * s.high_value_multiplier)
+    ratio = F.try_divide(F.col("amount").cast("double"), m * s.high_value_multiplier)
     eligible = (n >= s.high_value_min_history) & (m > 0)
     triggered = _gate(s, "FR-001", F.coalesce(eligible & (ratio > 1.0), F.lit(False)))
     score = F.when(triggered, F.least(F.lit(1.0), ratio - 1.0 + 0.5)).otherwise(F.lit(0.0))
@@ -85,7 +85,7 @@ def impossible_travel(s: RuleSettings = DEFAULT_SETTINGS):
 def time_anomaly(s: RuleSettings = DEFAULT_SETTINGS):
     """FR-004: hour of day far from the customer's usual hours."""
     n, m, sd = F.col("hour_count"), F.col("hour_mean"), F.col("hour_sd")
-    z = F.abs(F.col("hour_of_day") - m) / sd
+    z = F.try_divide(F.abs(F.col("hour_of_day") - m), sd)
     eligible = (n >= s.time_min_history) & (sd > 0)
     triggered = _gate(s, "FR-004", F.coalesce(eligible & (z > s.time_threshold), F.lit(False)))
     score = F.when(triggered, F.least(F.lit(1.0), (z - s.time_threshold) / s.time_threshold))
@@ -143,7 +143,7 @@ def apply_rules(hist: DataFrame, s: RuleSettings = DEFAULT_SETTINGS) -> DataFram
         trig = F.col(f"fr{i}_triggered")
         num = num + F.when(trig, F.col(f"fr{i}_score") * w[i - 1]).otherwise(F.lit(0.0))
         den = den + F.when(trig, F.lit(w[i - 1])).otherwise(F.lit(0.0))
-    score = F.when(den > 0, num / den).otherwise(F.lit(0.0))
+    score = F.when(den > 0, F.try_divide(num, den)).otherwise(F.lit(0.0))
     triggered = F.array_compact(F.array(*[
         F.when(F.col(f"fr{i}_triggered"), F.lit(rid)) for i, rid in enumerate(RULE_IDS, start=1)
     ]))
