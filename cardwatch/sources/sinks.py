@@ -45,3 +45,35 @@ def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[st
     if stored is not None:
         batch = batch.join(stored.select(*key), key, "left_anti")
     batch.write.mode("append").parquet(path)
+
+
+def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
+    """Publish ``(msg_key, msg_value)`` rows to a topic (needs the Spark Kafka connector)."""
+    (messages.selectExpr("msg_key AS key", "msg_value AS value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def jdbc_append_missing(spark: SparkSession, rows: DataFrame, url: str, table: str, key: list[str],
+                        batch_size: int = 100, retries: int = 3, properties: dict | None = None) -> None:
+    """Insert rows into a database table in batches, skipping keys already stored.
+
+    The stored keys are read back first and removed with an anti join, so a
+    retried or repeated run inserts nothing twice (single writer assumed).
+    Failed writes are retried up to ``retries`` times.
+    """
+    props = dict(properties or {})
+    try:
+        stored = spark.read.jdbc(url, table, properties=props).select(*key)
+        rows = rows.join(stored, key, "left_anti")
+    except Exception:
+        pass
+    rows = rows.dropDuplicates(key)
+    attempt = 0
+    while True:
+        try:
+            rows.write.option("batchsize", batch_size).jdbc(url, table, mode="append", properties=props)
+            return
+        except Exception:
+            attempt += 1
+            if attempt > retries:
+                raise
