@@ -24,8 +24,7 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
     score = J.money_field(v, "fraud_score", precision=4, scale=3)
     alert_type = F.when(~J.present(v, "alert_type"), F.lit("fraud_suspected")).otherwise(J.string_field(v, "alert_type"))
     version = F.when(~J.present(v, "schema_version"), F.lit(1)).otherwise(J.int_field(v, "schema_version"))
-    df = df.select(
-        *messages.columns,
+    fields = F.struct(
         F.when(obj, J.string_field(v, "transaction_id")).alias("transaction_id"),
         F.when(obj, J.string_field(v, "customer_id")).alias("customer_id"),
         F.when(obj, alert_type).alias("alert_type"),
@@ -35,6 +34,8 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
         F.when(obj, J.timestamp_field(v, "detected_at")).alias("detected_at"),
         F.when(obj, version).alias("schema_version"),
     )
+    # A generator keeps filters on decoded columns from re-reading the payload.
+    df = df.select(*messages.columns, F.inline(F.array(fields)))
     rules = F.col("rules_triggered")
     known = F.array(*[F.lit(r) for r in KNOWN_RULES])
     valid = (

@@ -47,8 +47,7 @@ def decode_payments(messages: DataFrame) -> DataFrame:
 
     currency = F.when(~J.present(v, "currency"), F.lit("BRL")).otherwise(J.string_field(v, "currency"))
     version = F.when(~J.present(v, "schema_version"), F.lit(1)).otherwise(J.int_field(v, "schema_version"))
-    df = df.select(
-        *messages.columns,
+    fields = F.struct(
         obj.alias("is_object"),
         when_obj(J.string_field(v, "transaction_id")).alias("transaction_id"),
         when_obj(J.string_field(v, "customer_id")).alias("customer_id"),
@@ -66,6 +65,10 @@ def decode_payments(messages: DataFrame) -> DataFrame:
         (obj & J.present(v, "latitude")).alias("_lat_present"),
         (obj & J.present(v, "longitude")).alias("_lon_present"),
     )
+    # One generator row per message: the optimizer does not push filters on the
+    # decoded columns below a generator, so the payload is parsed and read once
+    # per message instead of once per reference in a pushed-down predicate.
+    df = df.select(*messages.columns, F.inline(F.array(fields)))
     return df.withColumn("is_future_version", F.col("schema_version") > 1)
 
 

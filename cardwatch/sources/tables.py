@@ -16,12 +16,32 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+# Raw topic tables: parsing their payloads is the heaviest per-row work.
+MESSAGE_TABLES = {"payment_messages", "alert_messages", "dead_letter_archive"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema when one exists."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema when one exists.
+
+    Message tables are spread over the session's cores when the scan itself has
+    fewer splits (a file with one large row group is read by one task); on a
+    cluster, where scans have many splits, this adds nothing.
+    """
     path = os.path.join(data_dir, f"{name}.parquet")
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(path)
+    df = reader.parquet(path)
+    return spread(df) if name in MESSAGE_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(target) if current < target else df
 
 
 def shared_root(spark: SparkSession) -> str:

@@ -21,6 +21,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, dlq_pa
                  processor: str = "stream_ingest") -> None:
     """Validate one micro-batch and append it to bronze and dead letters."""
     checked = ingest.validate_payments(ingest.decode_payments(ingest.distinct_coordinates(batch))).persist()
+    # distinct_coordinates shuffles by coordinate, which also spreads the parsing.
     try:
         valid = checked.filter("is_valid")
         bronze = valid.select(
