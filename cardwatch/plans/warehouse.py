@@ -20,9 +20,11 @@ from, which also cuts the lineage of the long incremental plan.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardwatch.functions.common import date_key, utc_date, utc_hour_start
 from cardwatch.operators import alerts as alert_ops
@@ -58,16 +60,52 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._pending: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _schema_of(self, name: str) -> StructType | None:
+        if name in self._pending:
+            return StructType.fromJson(json.loads(self._pending[name]))
+        stored = read_if_exists(self.spark, self.path("_schemas"))
+        if stored is None:
+            return None
+        rows = stored.filter(F.col("table_name") == name).collect()
+        return StructType.fromJson(json.loads(rows[0]["schema_json"])) if rows else None
+
     def read(self, name: str) -> DataFrame | None:
-        return read_if_exists(self.spark, self.path(name))
+        """The stored table (partition columns last); an empty table is returned
+        with its recorded schema, a table never written as None."""
+        df = read_if_exists(self.spark, self.path(name))
+        if df is not None:
+            return df
+        schema = self._schema_of(name)
+        return self.spark.createDataFrame([], schema) if schema is not None else None
+
+    def raw(self, name: str) -> DataFrame:
+        df = self.read(name)
+        if df is None:
+            raise FileNotFoundError(self.path(name))
+        return df
+
+    def record_schema(self, name: str, df: DataFrame) -> None:
+        part = PARTITION.get(name)
+        fields = [f for f in df.schema.fields if f.name != part] + ([df.schema[part]] if part else [])
+        self._pending[name] = StructType(fields).json()
+
+    def save_schemas(self) -> None:
+        """Store the schemas of the tables written by this run (small driver-side table)."""
+        stored = read_if_exists(self.spark, self.path("_schemas"))
+        known = {r["table_name"]: r["schema_json"] for r in stored.collect()} if stored is not None else {}
+        known.update(self._pending)
+        rows = sorted(known.items())
+        (self.spark.createDataFrame(rows, "table_name string, schema_json string").coalesce(1)
+         .write.mode("overwrite").parquet(self.path("_schemas")))
 
     def table(self, name: str) -> DataFrame:
         """A warehouse table with only its public columns (partition helpers dropped)."""
-        df = self.spark.read.parquet(self.path(name))
+        df = self.raw(name)
         cols = CONTRACT_COLUMNS.get(name)
         if cols:
             return df.select(*cols)
@@ -85,6 +123,7 @@ class Warehouse:
     # -- writing -----------------------------------------------------------------
 
     def write_full(self, name: str, df: DataFrame) -> None:
+        self.record_schema(name, df)
         part = PARTITION.get(name)
         w = df.write.mode("overwrite")
         if part:
@@ -108,7 +147,7 @@ class Warehouse:
 
     def replace_keys(self, name: str, recomputed: DataFrame, touched_keys: DataFrame, key: str) -> None:
         """Unpartitioned upsert: drop touched keys, add their recomputed rows."""
-        old = self.spark.read.parquet(self.path(name))
+        old = self.raw(name)
         merged = old.join(touched_keys, key, "left_anti").unionByName(recomputed.select(*old.columns))
         merged.checkpoint().write.mode("overwrite").parquet(self.path(name))
 
@@ -158,7 +197,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     bronze_touched = bronze_tid.join(touched.withColumnRenamed("transaction_id", "_tid"), "_tid", "left_semi").drop("_tid")
     alerts_touched = bronze_alerts.join(touched, "transaction_id", "left_semi")
     restaged = _silver_with_partition(wh.clean_transactions(bronze_touched, alerts_touched, now)).checkpoint()
-    old_silver = spark.read.parquet(w.path("clean_transactions"))
+    old_silver = w.raw("clean_transactions")
     old_touched = old_silver.join(touched, "transaction_id", "left_semi").checkpoint()
     dates = [r[0] for r in restaged.select("event_date").union(old_touched.select("event_date")).distinct().collect()]
     keep = old_silver.filter(F.col("event_date").isin(dates)).join(touched, "transaction_id", "left_anti")
@@ -168,7 +207,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     # Silver alerts: recompute the touched alerted transactions.
     alert_tids = new_alerts.select("transaction_id").distinct()
     new_clean = _alerts_with_partition(wh.clean_alerts(bronze_alerts.join(alert_tids, "transaction_id", "left_semi"))).checkpoint()
-    old_alerts = spark.read.parquet(w.path("clean_alerts"))
+    old_alerts = w.raw("clean_alerts")
     old_alert_touched = old_alerts.join(alert_tids, "transaction_id", "left_semi")
     adates = [r[0] for r in new_clean.select("event_date").union(old_alert_touched.select("event_date")).distinct().collect()]
     akeep = old_alerts.filter(F.col("event_date").isin(adates)).join(alert_tids, "transaction_id", "left_anti")
@@ -182,7 +221,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     names = bronze.select("customer_name", F.get_json_object("raw_payload", "$.customer_id").alias("customer_id"))
     stats = wh.customer_stats(silver.join(touched_customers, "customer_id", "left_semi"),
                               names.join(touched_customers, "customer_id", "left_semi"), now)
-    before_dim = spark.read.parquet(w.path("dim_customer")).select("customer_id").checkpoint()
+    before_dim = w.raw("dim_customer").select("customer_id").checkpoint()
     w.replace_keys("customer_stats", stats, touched_customers, "customer_id")
     dim_c = wh.dim_customer(w.table("customer_stats"), now).checkpoint()
     dim_c.write.mode("overwrite").parquet(w.path("dim_customer"))
@@ -192,7 +231,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     dim_s = w.table("dim_store")
 
     # Fact transactions: the touched transactions, in their old and new dates.
-    old_facts = spark.read.parquet(w.path("fact_transactions"))
+    old_facts = w.raw("fact_transactions")
     new_facts = wh.fact_transactions(silver.join(touched, "transaction_id", "left_semi"), dim_c, dim_s, now).checkpoint()
     fdates = [r[0] for r in new_facts.select("date_key")
               .union(old_facts.join(touched, "transaction_id", "left_semi").select("date_key")).distinct().collect()]
@@ -206,7 +245,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     affected = (silver_alerts.join(alert_tids, "transaction_id", "left_semi")
                 .unionByName(silver_alerts.join(changed_customers, "customer_id", "left_semi"))
                 .select("transaction_id").distinct().checkpoint())
-    old_fa = spark.read.parquet(w.path("fact_alerts"))
+    old_fa = w.raw("fact_alerts")
     new_fa = wh.fact_alerts(silver_alerts.join(affected, "transaction_id", "left_semi"), dim_c, now).checkpoint()
     fadates = [r[0] for r in new_fa.select("date_key")
                .union(old_fa.join(affected, "transaction_id", "left_semi").select("date_key")).distinct().collect()]
@@ -242,6 +281,7 @@ def refresh(spark: SparkSession, bronze: DataFrame, bronze_alerts: DataFrame, ro
         mark = mark_df.agg(F.max("mark")).collect()[0][0]
         if new_mark is not None and (mark is None or new_mark > mark):
             incremental_build(w, bronze, bronze_alerts, mark or _dt.datetime(1970, 1, 1))
+    w.save_schemas()
     if new_mark is not None:
         spark.createDataFrame([(new_mark,)], "mark timestamp").write.mode("overwrite").parquet(w.path("_mark"))
     return layer_counts_of(w, TABLES)
