@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.operators import history, ingest, rules
 from cardwatch.sources.sinks import write_and_read
-from cardwatch.sources.tables import new_run_dir, read_table, use_utc
+from cardwatch.sources.tables import materialize, new_run_dir, read_table, use_utc
 
 DEFAULT_RANGE_START = "2026-03-16 00:00:00"
 DEFAULT_RANGE_END = "2026-03-23 00:00:00"
@@ -27,9 +27,16 @@ def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.payments(read_table(spark, data_dir, "payment_messages"))
 
 
+def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments, checkpointed: the history plan reads them in three branches
+    (rows, ghost rows, bucket table), and parsing must happen once."""
+    return materialize(load_payments(spark, data_dir))
+
+
 def payment_history(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
                     bucket_seconds: int = history.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    return history.customer_history(load_payments(spark, data_dir), settings.velocity_window_seconds, bucket_seconds)
+    return history.customer_history(stored_payments(spark, data_dir), settings.velocity_window_seconds,
+                                    bucket_seconds)
 
 
 def scored_payments(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,

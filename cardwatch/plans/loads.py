@@ -2,7 +2,7 @@
 
 Each job stores its table under a fresh folder of the shared root, applies the
 load (a second batch of messages or feed rows, split at a cut), and returns the
-stored result.  Rewrites in place go through ``checkpoint()`` so the table can be
+stored result.  Rewrites in place go through a checkpoint so the table can be
 overwritten while it is an input of the new version.
 """
 
@@ -20,7 +20,7 @@ from cardwatch.operators.joins import bounded_broadcast
 from cardwatch.functions.common import date_key
 from cardwatch.plans.warehouse import TABLES, Warehouse, built_warehouse, full_build, raw_bronze
 from cardwatch.sources.sinks import append_missing, write_and_read
-from cardwatch.sources.tables import new_run_dir, read_table, use_utc
+from cardwatch.sources.tables import materialize, new_run_dir, read_table, use_utc
 
 DEFAULT_CUT = "2026-03-16 00:00:00"
 DEFAULT_FEED_CUT = "2026-01-01 00:00:00"
@@ -48,7 +48,7 @@ def _silver_of(msgs: DataFrame, amsgs: DataFrame) -> DataFrame:
 
 def rewrite(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` (which may read it) and return it."""
-    df.checkpoint().write.mode("overwrite").parquet(path)
+    materialize(df).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -223,7 +223,8 @@ def load_missing_facts(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     source = facts_of(msgs, amsgs)
     lo = _ts(as_of) - F.expr(f"INTERVAL {lookback_hours} HOURS")
     missing = (source.filter((F.col("broker_ts") >= lo) & (F.col("broker_ts") <= _ts(as_of)))
-               .join(fact.select("transaction_id"), "transaction_id", "left_anti")).checkpoint()
+               .join(fact.select("transaction_id"), "transaction_id", "left_anti"))
+    missing = materialize(missing)
     append_missing(spark, missing, path, ["transaction_id"])
     return missing.select("transaction_id", "customer_id", "amount", "transaction_at")
 

@@ -31,7 +31,7 @@ from cardwatch.operators import alerts as alert_ops
 from cardwatch.operators import ingest
 from cardwatch.operators import warehouse as wh
 from cardwatch.sources.sinks import append_missing, read_if_exists
-from cardwatch.sources.tables import new_run_dir, read_table, use_utc
+from cardwatch.sources.tables import materialize, new_run_dir, read_table, use_utc
 
 TABLES = [
     "clean_transactions", "clean_alerts", "customer_stats", "dim_customer", "dim_store", "dim_date",
@@ -135,7 +135,7 @@ class Warehouse:
         their complete new content); touched partitions left without rows are
         overwritten empty."""
         part = PARTITION[name]
-        staged = new_rows.checkpoint()
+        staged = materialize(new_rows)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(name)))
         present = {r[0] for r in staged.select(part).distinct().collect()}
@@ -149,7 +149,7 @@ class Warehouse:
         """Unpartitioned upsert: drop touched keys, add their recomputed rows."""
         old = self.raw(name)
         merged = old.join(touched_keys, key, "left_anti").unionByName(recomputed.select(*old.columns))
-        merged.checkpoint().write.mode("overwrite").parquet(self.path(name))
+        materialize(merged).write.mode("overwrite").parquet(self.path(name))
 
 
 def _silver_with_partition(silver: DataFrame) -> DataFrame:
@@ -189,16 +189,15 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     now = F.current_timestamp()
     new_pay = bronze.filter(F.col("ingested_at") > F.lit(mark))
     new_alerts = bronze_alerts.filter(F.col("ingested_at") > F.lit(mark))
-    touched = (_bronze_txn_ids(new_pay).unionByName(new_alerts.select("transaction_id"))
-               .distinct().checkpoint())
+    touched = materialize(_bronze_txn_ids(new_pay).unionByName(new_alerts.select("transaction_id")).distinct())
 
     # Silver transactions: re-stage touched transactions from all their bronze rows.
     bronze_tid = bronze.withColumn("_tid", F.get_json_object("raw_payload", "$.transaction_id"))
     bronze_touched = bronze_tid.join(touched.withColumnRenamed("transaction_id", "_tid"), "_tid", "left_semi").drop("_tid")
     alerts_touched = bronze_alerts.join(touched, "transaction_id", "left_semi")
-    restaged = _silver_with_partition(wh.clean_transactions(bronze_touched, alerts_touched, now)).checkpoint()
+    restaged = materialize(_silver_with_partition(wh.clean_transactions(bronze_touched, alerts_touched, now)))
     old_silver = w.raw("clean_transactions")
-    old_touched = old_silver.join(touched, "transaction_id", "left_semi").checkpoint()
+    old_touched = materialize(old_silver.join(touched, "transaction_id", "left_semi"))
     dates = [r[0] for r in restaged.select("event_date").union(old_touched.select("event_date")).distinct().collect()]
     keep = old_silver.filter(F.col("event_date").isin(dates)).join(touched, "transaction_id", "left_anti")
     w.replace_partitions("clean_transactions", keep.unionByName(restaged), dates)
@@ -206,7 +205,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
 
     # Silver alerts: recompute the touched alerted transactions.
     alert_tids = new_alerts.select("transaction_id").distinct()
-    new_clean = _alerts_with_partition(wh.clean_alerts(bronze_alerts.join(alert_tids, "transaction_id", "left_semi"))).checkpoint()
+    new_clean = materialize(_alerts_with_partition(wh.clean_alerts(bronze_alerts.join(alert_tids, "transaction_id", "left_semi"))))
     old_alerts = w.raw("clean_alerts")
     old_alert_touched = old_alerts.join(alert_tids, "transaction_id", "left_semi")
     adates = [r[0] for r in new_clean.select("event_date").union(old_alert_touched.select("event_date")).distinct().collect()]
@@ -214,16 +213,16 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     w.replace_partitions("clean_alerts", akeep.unionByName(new_clean), adates)
 
     # Customer statistics and dimensions for touched customers and stores.
-    touched_customers = (restaged.select("customer_id").union(old_touched.select("customer_id"))
-                         .filter(F.col("customer_id").isNotNull()).distinct().checkpoint())
-    touched_stores = (restaged.select("store_id").union(old_touched.select("store_id"))
-                      .filter(F.col("store_id").isNotNull()).distinct().checkpoint())
+    touched_customers = materialize(restaged.select("customer_id").union(old_touched.select("customer_id"))
+                                    .filter(F.col("customer_id").isNotNull()).distinct())
+    touched_stores = materialize(restaged.select("store_id").union(old_touched.select("store_id"))
+                                 .filter(F.col("store_id").isNotNull()).distinct())
     names = bronze.select("customer_name", F.get_json_object("raw_payload", "$.customer_id").alias("customer_id"))
     stats = wh.customer_stats(silver.join(touched_customers, "customer_id", "left_semi"),
                               names.join(touched_customers, "customer_id", "left_semi"), now)
-    before_dim = w.raw("dim_customer").select("customer_id").checkpoint()
+    before_dim = materialize(w.raw("dim_customer").select("customer_id"))
     w.replace_keys("customer_stats", stats, touched_customers, "customer_id")
-    dim_c = wh.dim_customer(w.table("customer_stats"), now).checkpoint()
+    dim_c = materialize(wh.dim_customer(w.table("customer_stats"), now))
     dim_c.write.mode("overwrite").parquet(w.path("dim_customer"))
     w.replace_keys("dim_store", wh.dim_store(silver.join(touched_stores, "store_id", "left_semi")), touched_stores,
                    "store_id")
@@ -232,7 +231,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
 
     # Fact transactions: the touched transactions, in their old and new dates.
     old_facts = w.raw("fact_transactions")
-    new_facts = wh.fact_transactions(silver.join(touched, "transaction_id", "left_semi"), dim_c, dim_s, now).checkpoint()
+    new_facts = materialize(wh.fact_transactions(silver.join(touched, "transaction_id", "left_semi"), dim_c, dim_s, now))
     fdates = [r[0] for r in new_facts.select("date_key")
               .union(old_facts.join(touched, "transaction_id", "left_semi").select("date_key")).distinct().collect()]
     fkeep = old_facts.filter(F.col("date_key").isin(fdates)).join(touched, "transaction_id", "left_anti")
@@ -242,11 +241,11 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     changed_customers = (dim_c.select("customer_id").join(before_dim, "customer_id", "left_anti")
                          .union(before_dim.join(dim_c.select("customer_id"), "customer_id", "left_anti")))
     silver_alerts = w.table("clean_alerts")
-    affected = (silver_alerts.join(alert_tids, "transaction_id", "left_semi")
-                .unionByName(silver_alerts.join(changed_customers, "customer_id", "left_semi"))
-                .select("transaction_id").distinct().checkpoint())
+    affected = materialize(silver_alerts.join(alert_tids, "transaction_id", "left_semi")
+                           .unionByName(silver_alerts.join(changed_customers, "customer_id", "left_semi"))
+                           .select("transaction_id").distinct())
     old_fa = w.raw("fact_alerts")
-    new_fa = wh.fact_alerts(silver_alerts.join(affected, "transaction_id", "left_semi"), dim_c, now).checkpoint()
+    new_fa = materialize(wh.fact_alerts(silver_alerts.join(affected, "transaction_id", "left_semi"), dim_c, now))
     fadates = [r[0] for r in new_fa.select("date_key")
                .union(old_fa.join(affected, "transaction_id", "left_semi").select("date_key")).distinct().collect()]
     fakeep = old_fa.filter(F.col("date_key").isin(fadates)).join(affected, "transaction_id", "left_anti")

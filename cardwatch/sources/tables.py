@@ -69,3 +69,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder under the shared root for one job run."""
     root = shared_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: write ``df`` once to the shared checkpoint folder and return it.
+
+    The input is persisted while the checkpoint is written, because a reliable
+    checkpoint otherwise computes its input twice.  The result survives the loss
+    of executors (it is read back from shared storage, not from executor memory).
+    """
+    shared_root(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
