@@ -195,3 +195,23 @@ def travel_legs(hist: DataFrame) -> DataFrame:
     return hist.select(
         "transaction_id", "customer_id", "prev_transaction_id", "distance_km", "hours", "speed_kmh",
     )
+
+
+def choose_bucket_seconds(pay: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                          max_rows_per_bucket: int = 2_000_000,
+                          max_bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:
+    """Bucket length for ``customer_history`` that bounds the rows of one task.
+
+    Counts the busiest ``(customer, window)`` slot with one map-side combined
+    aggregate, then takes the largest multiple of the window, up to
+    ``max_bucket_seconds``, whose buckets stay under ``max_rows_per_bucket``
+    rows.  Larger buckets mean fewer ghost copies (a share of window/bucket of the
+    rows); smaller ones split a very busy customer over more tasks.  The bucket
+    never goes below the window, which the trailing count needs.
+    """
+    W = window_seconds * MICROS_PER_SECOND
+    busiest = (pay.groupBy("customer_id", F.floor(F.unix_micros("event_ts") / W).alias("_slot")).count()
+               .agg(F.max("count")).first()[0]) or 1
+    k_max = max(1, max_bucket_seconds // window_seconds)
+    k = max(1, min(k_max, max_rows_per_bucket // busiest))
+    return int(k * window_seconds)

@@ -34,13 +34,18 @@ def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_history(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
-                    bucket_seconds: int = history.DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    return history.customer_history(stored_payments(spark, data_dir), settings.velocity_window_seconds,
-                                    bucket_seconds)
+                    bucket_seconds: int | None = None) -> DataFrame:
+    """History columns of every payment; the bucket length adapts to the busiest
+    customer unless given."""
+    pay = stored_payments(spark, data_dir)
+    window = settings.velocity_window_seconds
+    if bucket_seconds is None:
+        bucket_seconds = history.choose_bucket_seconds(pay, window)
+    return history.customer_history(pay, window, bucket_seconds)
 
 
 def scored_payments(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
-                    bucket_seconds: int = history.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = None) -> DataFrame:
     """Every payment with history, per-rule results, ``fraud_score`` and ``rules_triggered``."""
     hist = payment_history(spark, data_dir, settings, bucket_seconds)
     watch = read_table(spark, data_dir, "watchlist")

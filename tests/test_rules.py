@@ -146,3 +146,11 @@ def test_small_buckets_equal_large_buckets(spark, data_root):
         assert (a.amount_count, a.velocity_count, a.prev_transaction_id) == (
             b.amount_count, b.velocity_count, b.prev_transaction_id)
         assert a.amount_mean == pytest.approx(b.amount_mean) and a.amount_sd == pytest.approx(b.amount_sd)
+
+
+def test_bucket_choice_bounds_busiest_slot(spark):
+    pays = [payment(i, i * 5) for i in range(40)] + [payment(100 + i, 86400 + i, customer="C2") for i in range(3)]
+    pay = ingest.payments(messages(spark, pays))
+    assert history.choose_bucket_seconds(pay, 600, max_rows_per_bucket=1000) == 3600
+    assert history.choose_bucket_seconds(pay, 600, max_rows_per_bucket=100) == 1200
+    assert history.choose_bucket_seconds(pay, 600, max_rows_per_bucket=10) == 600
