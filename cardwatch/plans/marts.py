@@ -130,3 +130,13 @@ def top_alerted_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAU
                           span_minutes: int = 60, k: int = 10) -> DataFrame:
     _, balerts = _bronze(spark, data_dir)
     return reports.top_alerted_customers(balerts, F.lit(as_of).cast("timestamp"), span_minutes, k)
+
+
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar dimension covering the whole years of the payments' event dates."""
+    use_utc(spark)
+    span = ingest.payments(read_table(spark, data_dir, "payment_messages")).agg(
+        F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
+    if span["lo"] is None:
+        return wh.date_dimension(spark, "2000-01-01", "1999-12-31")
+    return wh.date_dimension(spark, f"{span['lo'].year}-01-01", f"{span['hi'].year}-12-31")
