@@ -8,6 +8,7 @@ the lineage of long plans.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
@@ -77,3 +78,29 @@ def jdbc_append_missing(spark: SparkSession, rows: DataFrame, url: str, table: s
             attempt += 1
             if attempt > retries:
                 raise
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch into its own ``batch_id=N`` folder of the table.
+
+    A replayed micro-batch overwrites the same folder, so the table holds every
+    batch once without reading what is already stored.
+    """
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def append_missing_by_partition(spark: SparkSession, rows: DataFrame, path: str, key: list[str],
+                                partition_col: str) -> None:
+    """``append_missing`` for a table partitioned by ``partition_col``: stored keys
+    are read only from the partitions present in ``rows`` (partition pruning), so
+    the cost follows the batch, not the table."""
+    batch = rows.dropDuplicates(key).persist()
+    try:
+        values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        stored = read_if_exists(spark, path)
+        if stored is not None and values:
+            existing = stored.filter(F.col(partition_col).isin(values)).select(*key)
+            batch = batch.join(existing, key, "left_anti")
+        batch.write.mode("append").partitionBy(partition_col).parquet(path)
+    finally:
+        batch.unpersist()

@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwatch.operators import ingest
-from cardwatch.sources.sinks import append_missing, read_if_exists
+from cardwatch.functions.common import utc_date
+from cardwatch.sources.sinks import append_missing_by_partition, read_if_exists
 
 BRONZE_KEY = ["kafka_topic", "kafka_partition", "kafka_offset"]
 
 
 def ingest_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, dlq_path: str,
                  processor: str = "stream_ingest") -> None:
-    """Validate one micro-batch and append it to bronze and dead letters."""
+    """Validate one micro-batch and append it to bronze and dead letters.
+
+    Both tables are partitioned by broker date; a coordinate already stored (a
+    replayed batch, a restart, a redelivery) is found by reading only the dates
+    present in the batch."""
     checked = ingest.validate_payments(ingest.decode_payments(ingest.distinct_coordinates(batch))).persist()
     # distinct_coordinates shuffles by coordinate, which also spreads the parsing.
     try:
@@ -28,11 +33,13 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, dlq_pa
             F.col("topic").alias("kafka_topic"), "kafka_partition", "kafka_offset",
             F.col("event_ts").alias("event_timestamp"), ingest.normalised_payload().alias("raw_payload"),
             F.current_timestamp().alias("ingested_at"), F.lit(1).cast("smallint").alias("schema_version"),
-            "broker_ts", "customer_name",
+            "broker_ts", "customer_name", utc_date("broker_ts").alias("broker_date"),
         )
-        append_missing(spark, bronze, bronze_path, BRONZE_KEY)
-        append_missing(spark, ingest.dead_letter_records(checked.filter(~F.col("is_valid")), processor), dlq_path,
-                       ingest.COORDINATE)
+        append_missing_by_partition(spark, bronze, bronze_path, BRONZE_KEY, "broker_date")
+        rejected = checked.filter(~F.col("is_valid")).withColumn("broker_date", utc_date("broker_ts"))
+        dead = ingest.dead_letter_records(rejected, processor).withColumn(
+            "broker_date", utc_date(F.timestamp_micros((F.col("failed_at") * 1_000_000).cast("bigint"))))
+        append_missing_by_partition(spark, dead, dlq_path, ingest.COORDINATE, "broker_date")
     finally:
         checked.unpersist()
 
@@ -65,7 +72,8 @@ def destinations(spark: SparkSession, bronze_path: str, dlq_path: str) -> DataFr
 def start_source_copy(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str):
     """Copy the stream into a table of distinct coordinates (envelope unchanged)."""
     def write(df: DataFrame, epoch: int) -> None:
-        append_missing(spark, df, table_path, ingest.COORDINATE)
+        append_missing_by_partition(spark, df.withColumn("broker_date", utc_date("broker_ts")), table_path,
+                                    ingest.COORDINATE, "broker_date")
 
     return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
