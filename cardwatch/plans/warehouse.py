@@ -189,13 +189,21 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     now = F.current_timestamp()
     new_pay = bronze.filter(F.col("ingested_at") > F.lit(mark))
     new_alerts = bronze_alerts.filter(F.col("ingested_at") > F.lit(mark))
-    touched = materialize(_bronze_txn_ids(new_pay).unionByName(new_alerts.select("transaction_id")).distinct())
+    cached: list[DataFrame] = []
+
+    def keep_cached(df: DataFrame) -> DataFrame:
+        cached.append(df.persist())
+        return df
+
+    # Sets derived from bronze (never overwritten here) are cached; results read
+    # from a table that is overwritten below are materialized first.
+    touched = keep_cached(_bronze_txn_ids(new_pay).unionByName(new_alerts.select("transaction_id")).distinct())
 
     # Silver transactions: re-stage touched transactions from all their bronze rows.
     bronze_tid = bronze.withColumn("_tid", F.get_json_object("raw_payload", "$.transaction_id"))
     bronze_touched = bronze_tid.join(touched.withColumnRenamed("transaction_id", "_tid"), "_tid", "left_semi").drop("_tid")
     alerts_touched = bronze_alerts.join(touched, "transaction_id", "left_semi")
-    restaged = materialize(_silver_with_partition(wh.clean_transactions(bronze_touched, alerts_touched, now)))
+    restaged = keep_cached(_silver_with_partition(wh.clean_transactions(bronze_touched, alerts_touched, now)))
     old_silver = w.raw("clean_transactions")
     old_touched = materialize(old_silver.join(touched, "transaction_id", "left_semi"))
     dates = [r[0] for r in restaged.select("event_date").union(old_touched.select("event_date")).distinct().collect()]
@@ -205,7 +213,8 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
 
     # Silver alerts: recompute the touched alerted transactions.
     alert_tids = new_alerts.select("transaction_id").distinct()
-    new_clean = materialize(_alerts_with_partition(wh.clean_alerts(bronze_alerts.join(alert_tids, "transaction_id", "left_semi"))))
+    new_clean = keep_cached(_alerts_with_partition(
+        wh.clean_alerts(bronze_alerts.join(alert_tids, "transaction_id", "left_semi"))))
     old_alerts = w.raw("clean_alerts")
     old_alert_touched = old_alerts.join(alert_tids, "transaction_id", "left_semi")
     adates = [r[0] for r in new_clean.select("event_date").union(old_alert_touched.select("event_date")).distinct().collect()]
@@ -213,17 +222,16 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     w.replace_partitions("clean_alerts", akeep.unionByName(new_clean), adates)
 
     # Customer statistics and dimensions for touched customers and stores.
-    touched_customers = materialize(restaged.select("customer_id").union(old_touched.select("customer_id"))
+    touched_customers = keep_cached(restaged.select("customer_id").union(old_touched.select("customer_id"))
                                     .filter(F.col("customer_id").isNotNull()).distinct())
-    touched_stores = materialize(restaged.select("store_id").union(old_touched.select("store_id"))
+    touched_stores = keep_cached(restaged.select("store_id").union(old_touched.select("store_id"))
                                  .filter(F.col("store_id").isNotNull()).distinct())
     names = bronze.select("customer_name", F.get_json_object("raw_payload", "$.customer_id").alias("customer_id"))
     stats = wh.customer_stats(silver.join(touched_customers, "customer_id", "left_semi"),
                               names.join(touched_customers, "customer_id", "left_semi"), now)
     before_dim = materialize(w.raw("dim_customer").select("customer_id"))
     w.replace_keys("customer_stats", stats, touched_customers, "customer_id")
-    dim_c = materialize(wh.dim_customer(w.table("customer_stats"), now))
-    dim_c.write.mode("overwrite").parquet(w.path("dim_customer"))
+    wh.dim_customer(w.table("customer_stats"), now).write.mode("overwrite").parquet(w.path("dim_customer"))
     w.replace_keys("dim_store", wh.dim_store(silver.join(touched_stores, "store_id", "left_semi")), touched_stores,
                    "store_id")
     dim_c = w.table("dim_customer")
@@ -231,7 +239,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
 
     # Fact transactions: the touched transactions, in their old and new dates.
     old_facts = w.raw("fact_transactions")
-    new_facts = materialize(wh.fact_transactions(silver.join(touched, "transaction_id", "left_semi"), dim_c, dim_s, now))
+    new_facts = keep_cached(wh.fact_transactions(silver.join(touched, "transaction_id", "left_semi"), dim_c, dim_s, now))
     fdates = [r[0] for r in new_facts.select("date_key")
               .union(old_facts.join(touched, "transaction_id", "left_semi").select("date_key")).distinct().collect()]
     fkeep = old_facts.filter(F.col("date_key").isin(fdates)).join(touched, "transaction_id", "left_anti")
@@ -241,11 +249,11 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     changed_customers = (dim_c.select("customer_id").join(before_dim, "customer_id", "left_anti")
                          .union(before_dim.join(dim_c.select("customer_id"), "customer_id", "left_anti")))
     silver_alerts = w.table("clean_alerts")
-    affected = materialize(silver_alerts.join(alert_tids, "transaction_id", "left_semi")
+    affected = keep_cached(silver_alerts.join(alert_tids, "transaction_id", "left_semi")
                            .unionByName(silver_alerts.join(changed_customers, "customer_id", "left_semi"))
                            .select("transaction_id").distinct())
     old_fa = w.raw("fact_alerts")
-    new_fa = materialize(wh.fact_alerts(silver_alerts.join(affected, "transaction_id", "left_semi"), dim_c, now))
+    new_fa = keep_cached(wh.fact_alerts(silver_alerts.join(affected, "transaction_id", "left_semi"), dim_c, now))
     fadates = [r[0] for r in new_fa.select("date_key")
                .union(old_fa.join(affected, "transaction_id", "left_semi").select("date_key")).distinct().collect()]
     fakeep = old_fa.filter(F.col("date_key").isin(fadates)).join(affected, "transaction_id", "left_anti")
@@ -260,6 +268,8 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     daily = wh.daily_fraud(facts.filter(F.col("date_key").isin(days)),
                            w.table("fact_alerts").filter(F.col("date_key").isin(days)), now)
     w.replace_partitions("daily_fraud", daily, days)
+    for df in cached:
+        df.unpersist()
 
 
 def refresh(spark: SparkSession, bronze: DataFrame, bronze_alerts: DataFrame, root: str,
