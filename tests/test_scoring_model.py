@@ -66,3 +66,60 @@ def test_scores_match_model(spark, data_root, scale):
         if not ok:
             bad.append((tid, r, exp))
     assert not bad, bad[:3]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_decoded_fields_match_model(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    expected = {}
+    for m in _messages(folder):
+        key = (m["topic"], m["kafka_partition"], m["kafka_offset"])
+        expected[key] = model.decode(m["msg_value"])
+    rows = ingest.decode_transactions(read_table(spark, folder, "payment_messages")).collect()
+    fields = ["transaction_id", "customer_id", "store_id", "product_id", "amount", "currency", "payment_method",
+              "latitude", "longitude", "event_ts"]
+    bad = []
+    for r in rows:
+        exp = expected[(r.topic, r.kafka_partition, r.kafka_offset)]
+        if exp is None:
+            if r.is_object or any(getattr(r, f) is not None for f in fields):
+                bad.append((r, None))
+            continue
+        got = {f: getattr(r, f) for f in fields}
+        if got["event_ts"] is not None:
+            got["event_ts"] = got["event_ts"].replace(tzinfo=exp["event_ts"].tzinfo) if exp["event_ts"] else got["event_ts"]
+        want = {f: exp[f] for f in fields}
+        if got != want:
+            bad.append((got, want))
+    assert not bad, bad[:3]
+
+
+def test_state_snapshot_matches_model(spark, data_root):
+    from cardwatch.plans import detection
+
+    folder = os.path.join(data_root, "sf0.001")
+    pays = model.payments(_messages(folder))
+    by_customer = {}
+    for p in pays:
+        by_customer.setdefault(p["customer_id"], []).append(p)
+    got = {r.customer_id: r for r in detection.customer_state_snapshot(spark, folder).collect()}
+    assert set(got) == set(by_customer)
+    for c, rows in by_customer.items():
+        rows.sort(key=lambda p: (p["event_ts"], p["transaction_id"]))
+        amt, hrs = model.Stats(), model.Stats()
+        for p in rows:
+            amt.update(float(p["amount"]))
+            hrs.update(p["event_ts"].hour + p["event_ts"].minute / 60)
+        r = got[c]
+        assert r.amount_count == amt.n and r.amount_mean == pytest.approx(amt.mean)
+        assert r.amount_m2 == pytest.approx(amt.m2, rel=1e-9, abs=1e-6)
+        assert r.hour_m2 == pytest.approx(hrs.m2, rel=1e-9, abs=1e-6)
+        last_t = max(p["event_ts"] for p in rows)
+        recent = sorted(int(p["event_ts"].timestamp() * 1_000_000) for p in rows
+                        if (last_t - p["event_ts"]).total_seconds() < 600)
+        assert list(r.recent_micros) == recent
+        located = [p for p in rows if p["latitude"] is not None and p["longitude"] is not None]
+        if located:
+            assert (r.last_latitude, r.last_longitude) == (located[-1]["latitude"], located[-1]["longitude"])
+        else:
+            assert r.last_latitude is None
