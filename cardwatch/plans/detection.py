@@ -27,10 +27,15 @@ def load_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.payments(read_table(spark, data_dir, "payment_messages"))
 
 
+# Payment columns the scoring jobs use; the rest of a payment is not carried
+# through the history shuffle and sort.
+SCORING_COLUMNS = ["transaction_id", "customer_id", "store_id", "event_ts", "amount", "latitude", "longitude"]
+
+
 def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments, checkpointed: the history plan reads them in three branches
-    (rows, ghost rows, bucket table), and parsing must happen once."""
-    return materialize(load_payments(spark, data_dir))
+    """The payments' scoring columns, checkpointed: the history plan reads them in
+    three branches (rows, ghost rows, bucket table), and parsing must happen once."""
+    return materialize(load_payments(spark, data_dir).select(*SCORING_COLUMNS))
 
 
 def payment_history(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
