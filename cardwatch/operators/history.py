@@ -66,6 +66,7 @@ def customer_history(
     pay: DataFrame,
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+    method: str = "ghost",
 ) -> DataFrame:
     """Add history columns to every payment.
 
@@ -75,9 +76,22 @@ def customer_history(
     ``amount_count, amount_mean, amount_m2, amount_sd, hour_count, hour_mean,
     hour_m2, hour_sd, hour_of_day, velocity_count, prev_transaction_id,
     prev_latitude, prev_longitude, prev_ts, distance_km, hours, speed_kmh``.
+
+    ``method`` chooses how the trailing count sees earlier buckets:
+
+    * ``"ghost"``: each bucket also receives narrow copies of the previous
+      bucket's last ``W``; one shuffle, but the bucket cannot be shorter than ``W``.
+    * ``"probe"``: each payment also emits a narrow probe row at ``t - W``; the
+      number of payments at or before the probe (bucket prefix plus position in
+      its bucket) is subtracted from the payment's own rank.  Buckets may be
+      shorter than ``W`` -- for customers so busy that ``W`` of their payments is
+      too much for one task -- at the cost of joining the probes back by id.
     """
-    bucket_seconds = max(bucket_seconds, window_seconds)
-    L = bucket_seconds * MICROS_PER_SECOND
+    if method not in ("ghost", "probe"):
+        raise ValueError(f"unknown method {method!r}")
+    if method == "ghost":
+        bucket_seconds = max(bucket_seconds, window_seconds)
+    L = max(1, int(bucket_seconds * MICROS_PER_SECOND))
     W = window_seconds * MICROS_PER_SECOND
 
     t = F.unix_micros("event_ts")
@@ -94,22 +108,28 @@ def customer_history(
                                  F.col("longitude").alias("lon"), F.col("transaction_id").alias("id"))).alias("_loc"),
         F.struct(*[F.col(c) for c in pay.columns]).alias("_row"),
     )
-    # Payments from the last W of a bucket, copied into the next bucket so that
-    # the trailing span of every payment lies inside its own partition.
-    ghosts = real.filter(F.col("_t") > (F.col("_b") + 1) * L - W).select(
-        "_c",
-        (F.col("_b") + 1).alias("_b"),
-        "_t",
-        F.lit(_GHOST).alias("_k"),
-        "_id",
-        F.lit(None).cast(_D38).alias("_cents"),
-        F.lit(None).cast("bigint").alias("_min"),
-        F.lit(None).cast(real.schema["_loc"].dataType).alias("_loc"),
-        F.lit(None).cast(real.schema["_row"].dataType).alias("_row"),
-    )
 
-    buckets = real.groupBy("_c", "_b").agg(
-        F.count("*").alias("n"),
+    def narrow(df: DataFrame, bucket, ts) -> DataFrame:
+        return df.select(
+            "_c", bucket.alias("_b"), ts.alias("_t"), F.lit(_GHOST).alias("_k"), "_id",
+            F.lit(None).cast(_D38).alias("_cents"),
+            F.lit(None).cast("bigint").alias("_min"),
+            F.lit(None).cast(real.schema["_loc"].dataType).alias("_loc"),
+            F.lit(None).cast(real.schema["_row"].dataType).alias("_row"),
+        )
+
+    if method == "ghost":
+        # Payments from the last W of a bucket, copied into the next bucket so
+        # that the trailing span of every payment lies inside its own partition.
+        extra = narrow(real.filter(F.col("_t") > (F.col("_b") + 1) * L - W), F.col("_b") + 1, F.col("_t"))
+    else:
+        # One probe per payment at t - W, in the bucket holding t - W.
+        extra = narrow(real, F.floor((F.col("_t") - W) / L), F.col("_t") - W)
+
+    # Bucket table over payments (and, for probes, their buckets with no payments).
+    base = real if method == "ghost" else real.unionByName(extra)
+    buckets = base.groupBy("_c", "_b").agg(
+        F.count("_cents").alias("n"),
         F.sum("_cents").alias("s1"),
         F.sum(F.col("_cents") * F.col("_cents")).alias("s2"),
         F.sum("_min").alias("h1"),
@@ -127,27 +147,39 @@ def customer_history(
         F.last("loc", ignorenulls=True).over(wb).alias("ploc"),
     )
 
-    rows = real.unionByName(ghosts).join(prefix, ["_c", "_b"], "left")
+    rows = real.unionByName(extra).join(prefix, ["_c", "_b"], "left")
     order = Window.partitionBy("_c", "_b").orderBy("_t", "_k", "_id")
     prior = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     span = Window.partitionBy("_c", "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -W)
 
-    n = F.coalesce(F.col("pn"), F.lit(0)) + F.coalesce(F.count("_cents").over(prior), F.lit(0))
+    pn = F.coalesce(F.col("pn"), F.lit(0))
+    n = pn + F.coalesce(F.count("_cents").over(prior), F.lit(0))
     s1 = F.coalesce(F.col("ps1"), F.lit(0).cast(_D38)) + F.coalesce(F.sum("_cents").over(prior), F.lit(0).cast(_D38))
     s2 = F.coalesce(F.col("ps2"), F.lit(0).cast(_D38)) + F.coalesce(
         F.sum(F.col("_cents") * F.col("_cents")).over(prior), F.lit(0).cast(_D38))
     h1 = F.coalesce(F.col("ph1"), F.lit(0)) + F.coalesce(F.sum("_min").over(prior), F.lit(0))
     h2 = F.coalesce(F.col("ph2"), F.lit(0)) + F.coalesce(F.sum(F.col("_min") * F.col("_min")).over(prior), F.lit(0))
     prev_loc = F.coalesce(F.last("_loc", ignorenulls=True).over(prior), F.col("ploc"))
-    # Rows (payments and ghosts) up to this one, minus those at or before t - W.
-    velocity = F.count("*").over(upto) - F.coalesce(F.count("*").over(span), F.lit(0))
+    if method == "ghost":
+        # Rows (payments and ghosts) up to this one, minus those at or before t - W.
+        velocity = F.count("*").over(upto) - F.coalesce(F.count("*").over(span), F.lit(0))
+    else:
+        # A payment's rank among its customer's payments, or for a probe the
+        # number of payments at or before t - W (payments sort before probes).
+        velocity = n + F.when(F.col("_k") == _REAL, F.lit(1)).otherwise(F.lit(0))
 
     hist = rows.select(
-        "_k", "_row", "_t", "_min", "_loc",
+        "_k", "_id", "_row", "_t", "_min", "_loc",
         n.alias("n"), s1.alias("s1"), s2.alias("s2"), h1.alias("h1"), h2.alias("h2"),
         prev_loc.alias("prev"), velocity.alias("velocity_count"),
-    ).filter(F.col("_k") == _REAL)
+    )
+    if method == "probe":
+        probes = hist.filter(F.col("_k") == _GHOST).select("_id", F.col("velocity_count").alias("_before"))
+        hist = (hist.filter(F.col("_k") == _REAL).join(probes, "_id")
+                .withColumn("velocity_count", F.col("velocity_count") - F.col("_before")))
+    else:
+        hist = hist.filter(F.col("_k") == _REAL)
 
     amount_mean, amount_m2, amount_sd = _moments(F.col("n"), F.col("s1"), F.col("s2"), 100.0)
     hour_mean, hour_m2, hour_sd = _moments(F.col("n"), F.col("h1"), F.col("h2"), 60.0)
@@ -215,3 +247,21 @@ def choose_bucket_seconds(pay: DataFrame, window_seconds: int = DEFAULT_WINDOW_S
     k_max = max(1, max_bucket_seconds // window_seconds)
     k = max(1, min(k_max, max_rows_per_bucket // busiest))
     return int(k * window_seconds)
+
+
+def choose_history_layout(pay: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS,
+                          max_rows_per_bucket: int = 2_000_000,
+                          max_bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> tuple[int, str]:
+    """``(bucket_seconds, method)`` for ``customer_history``.
+
+    While the busiest ``(customer, window)`` slot fits the row target, ghost rows
+    with buckets of a multiple of the window are cheapest.  Beyond it the probe
+    method with buckets shorter than the window keeps every task under the target.
+    """
+    W = window_seconds * MICROS_PER_SECOND
+    busiest = (pay.groupBy("customer_id", F.floor(F.unix_micros("event_ts") / W).alias("_slot")).count()
+               .agg(F.max("count")).first()[0]) or 1
+    if busiest <= max_rows_per_bucket:
+        k = max(1, min(max(1, max_bucket_seconds // window_seconds), max_rows_per_bucket // busiest))
+        return int(k * window_seconds), "ghost"
+    return max(1, (window_seconds * max_rows_per_bucket) // busiest), "probe"

@@ -44,9 +44,10 @@ def payment_history(spark: SparkSession, data_dir: str, settings: rules.RuleSett
     customer unless given."""
     pay = stored_payments(spark, data_dir)
     window = settings.velocity_window_seconds
+    method = "ghost"
     if bucket_seconds is None:
-        bucket_seconds = history.choose_bucket_seconds(pay, window)
-    return history.customer_history(pay, window, bucket_seconds)
+        bucket_seconds, method = history.choose_history_layout(pay, window)
+    return history.customer_history(pay, window, bucket_seconds, method)
 
 
 def scored_payments(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,

@@ -7,9 +7,9 @@ from cardwatch.operators import history, ingest, rules
 from .helpers import messages, payment, watchlist
 
 
-def score(spark, payloads, blocked=(), bucket_seconds=3600, settings=rules.DEFAULT_SETTINGS):
+def score(spark, payloads, blocked=(), bucket_seconds=3600, settings=rules.DEFAULT_SETTINGS, method="ghost"):
     pay = ingest.payments(messages(spark, payloads))
-    hist = history.customer_history(pay, settings.velocity_window_seconds, bucket_seconds)
+    hist = history.customer_history(pay, settings.velocity_window_seconds, bucket_seconds, method)
     scored = rules.apply_rules(rules.with_blacklist(hist, watchlist(spark, blocked)), settings)
     return {r.transaction_id: r for r in scored.collect()}
 
@@ -27,10 +27,11 @@ def test_running_stats_of_five_amounts(spark):
     assert r.amount_sd == pytest.approx(41.231, abs=1e-3)
 
 
-@pytest.mark.parametrize("bucket", [600, 3600])
-def test_trailing_count_half_open_with_ties(spark, bucket):
+@pytest.mark.parametrize("bucket,method", [(600, "ghost"), (3600, "ghost"), (60, "probe"), (1, "probe"),
+                                           (3600, "probe")])
+def test_trailing_count_half_open_with_ties(spark, bucket, method):
     secs = [0, 0, 0, 599, 600, 600]
-    rows = score(spark, [payment(i, s) for i, s in enumerate(secs)], bucket_seconds=bucket)
+    rows = score(spark, [payment(i, s) for i, s in enumerate(secs)], bucket_seconds=bucket, method=method)
     assert [rows[f"t{i:04d}"].velocity_count for i in range(6)] == [1, 2, 3, 4, 2, 3]
 
 
@@ -139,13 +140,14 @@ def test_small_buckets_equal_large_buckets(spark, data_root):
     cols = ["transaction_id", "amount_count", "amount_mean", "amount_sd", "hour_sd", "velocity_count",
             "prev_transaction_id"]
     big = {r.transaction_id: r for r in history.customer_history(pay, 600, 86400).select(*cols).collect()}
-    small = {r.transaction_id: r for r in history.customer_history(pay, 600, 600).select(*cols).collect()}
-    assert big.keys() == small.keys()
-    for k, a in big.items():
-        b = small[k]
-        assert (a.amount_count, a.velocity_count, a.prev_transaction_id) == (
-            b.amount_count, b.velocity_count, b.prev_transaction_id)
-        assert a.amount_mean == pytest.approx(b.amount_mean) and a.amount_sd == pytest.approx(b.amount_sd)
+    for bucket, method in ((600, "ghost"), (120, "probe"), (7, "probe")):
+        small = {r.transaction_id: r for r in history.customer_history(pay, 600, bucket, method).select(*cols).collect()}
+        assert big.keys() == small.keys()
+        for k, a in big.items():
+            b = small[k]
+            assert (a.amount_count, a.velocity_count, a.prev_transaction_id) == (
+                b.amount_count, b.velocity_count, b.prev_transaction_id), (bucket, method, k)
+            assert a.amount_mean == pytest.approx(b.amount_mean) and a.amount_sd == pytest.approx(b.amount_sd)
 
 
 def test_bucket_choice_bounds_busiest_slot(spark):
@@ -154,3 +156,10 @@ def test_bucket_choice_bounds_busiest_slot(spark):
     assert history.choose_bucket_seconds(pay, 600, max_rows_per_bucket=1000) == 3600
     assert history.choose_bucket_seconds(pay, 600, max_rows_per_bucket=100) == 1200
     assert history.choose_bucket_seconds(pay, 600, max_rows_per_bucket=10) == 600
+
+
+def test_layout_switches_to_probes_for_dense_customers(spark):
+    pays = [payment(i, i * 5) for i in range(40)]
+    pay = ingest.payments(messages(spark, pays))
+    assert history.choose_history_layout(pay, 600, max_rows_per_bucket=1000) == (3600, "ghost")
+    assert history.choose_history_layout(pay, 600, max_rows_per_bucket=10) == (150, "probe")
