@@ -39,21 +39,22 @@ def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_history(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
-                    bucket_seconds: int | None = None) -> DataFrame:
+                    bucket_seconds: int | None = None, method: str = "ghost") -> DataFrame:
     """History columns of every payment; the bucket length adapts to the busiest
     customer unless given."""
     pay = stored_payments(spark, data_dir)
     window = settings.velocity_window_seconds
-    method = "ghost"
     if bucket_seconds is None:
         bucket_seconds, method = history.choose_history_layout(pay, window)
     return history.customer_history(pay, window, bucket_seconds, method)
 
 
 def scored_payments(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
-                    bucket_seconds: int | None = None) -> DataFrame:
-    """Every payment with history, per-rule results, ``fraud_score`` and ``rules_triggered``."""
-    hist = payment_history(spark, data_dir, settings, bucket_seconds)
+                    bucket_seconds: int | None = None, method: str = "ghost") -> DataFrame:
+    """Every payment with history, per-rule results, ``fraud_score`` and ``rules_triggered``.
+
+    The history layout is chosen from the data unless ``bucket_seconds`` is given."""
+    hist = payment_history(spark, data_dir, settings, bucket_seconds, method)
     watch = read_table(spark, data_dir, "watchlist")
     return rules.apply_rules(rules.with_blacklist(hist, watch), settings)
 

@@ -39,12 +39,12 @@ def test_validation_matches_model(spark, data_root, scale):
     assert not diff, list(diff.items())[:5]
 
 
-@pytest.mark.parametrize("scale", SCALES)
-def test_scores_match_model(spark, data_root, scale):
+@pytest.mark.parametrize("scale,bucket,method", [(s, None, "ghost") for s in SCALES] + [("sf0.01", 90, "probe")])
+def test_scores_match_model(spark, data_root, scale, bucket, method):
     folder = os.path.join(data_root, scale)
     pays = model.payments(_messages(folder))
     expected = model.score(pays, _blacklist(folder))
-    rows = detection.scored_payments(spark, folder).select(
+    rows = detection.scored_payments(spark, folder, bucket_seconds=bucket, method=method).select(
         "transaction_id", "fraud_score", "rules_triggered", "velocity_count", "amount_count",
         "amount_mean", "amount_sd", "hour_mean", "hour_sd", "prev_transaction_id", "distance_km",
     ).collect()
