@@ -265,3 +265,42 @@ def choose_history_layout(pay: DataFrame, window_seconds: int = DEFAULT_WINDOW_S
         k = max(1, min(max(1, max_bucket_seconds // window_seconds), max_rows_per_bucket // busiest))
         return int(k * window_seconds), "ghost"
     return max(1, (window_seconds * max_rows_per_bucket) // busiest), "probe"
+
+
+STATE_COLUMNS = ["amount_count", "amount_mean", "amount_m2", "hour_count", "hour_mean", "hour_m2", "recent_micros",
+                 "last_latitude", "last_longitude", "last_located_micros"]
+
+
+def state_snapshot(pay: DataFrame, window_seconds: int = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    """Each customer's scoring state after all of ``pay``: the state a stream keeps.
+
+    Plain aggregates (map-side combined, exact integer sums); ``recent_micros``
+    collects only the payments in ``(T - window, T]``, T the customer's latest
+    event time.
+    """
+    t = F.unix_micros("event_ts")
+    cents = (F.col("amount") * 100).cast(_D38)
+    minute = utc_minute_of_day("event_ts").cast("bigint")
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    agg = pay.groupBy("customer_id").agg(
+        F.count("*").alias("n"), F.sum(cents).alias("s1"), F.sum(cents * cents).alias("s2"),
+        F.sum(minute).alias("h1"), F.sum(minute * minute).alias("h2"),
+        F.max(t).alias("last_micros"),
+        F.max_by(F.struct(F.col("latitude"), F.col("longitude"), t.alias("ts")),
+                 F.when(located, F.struct(t, F.col("transaction_id")))).alias("loc"),
+    )
+    amount_mean, amount_m2, _ = _moments(F.col("n"), F.col("s1"), F.col("s2"), 100.0)
+    hour_mean, hour_m2, _ = _moments(F.col("n"), F.col("h1"), F.col("h2"), 60.0)
+    W = window_seconds * MICROS_PER_SECOND
+    recent = (pay.select("customer_id", t.alias("t"))
+              .join(agg.select("customer_id", "last_micros"), "customer_id")
+              .filter(F.col("t") > F.col("last_micros") - W)
+              .groupBy("customer_id").agg(F.sort_array(F.collect_list("t")).alias("recent_micros")))
+    return agg.join(recent, "customer_id", "left").select(
+        "customer_id",
+        F.col("n").alias("amount_count"), amount_mean.alias("amount_mean"), amount_m2.alias("amount_m2"),
+        F.col("n").alias("hour_count"), hour_mean.alias("hour_mean"), hour_m2.alias("hour_m2"),
+        "recent_micros",
+        F.col("loc.latitude").alias("last_latitude"), F.col("loc.longitude").alias("last_longitude"),
+        F.col("loc.ts").alias("last_located_micros"),
+    )

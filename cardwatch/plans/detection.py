@@ -130,35 +130,5 @@ def top_risk_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 
 
 def customer_state_snapshot(spark: SparkSession, data_dir: str, window_seconds: int = 600) -> DataFrame:
-    """Each customer's scoring state after all its payments, for starting a stream.
-
-    Plain aggregates (map-side combined); ``recent_micros`` collects only the
-    payments inside the last ``window_seconds`` before the customer's latest one.
-    """
-    pay = load_payments(spark, data_dir)
-    t = F.unix_micros("event_ts")
-    cents = (F.col("amount") * 100).cast("decimal(38,0)")
-    minute = F.pmod(F.floor(t / 60_000_000), F.lit(1440)).cast("bigint")
-    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    agg = pay.groupBy("customer_id").agg(
-        F.count("*").alias("n"), F.sum(cents).alias("s1"), F.sum(cents * cents).alias("s2"),
-        F.sum(minute).alias("h1"), F.sum(minute * minute).alias("h2"),
-        F.max(t).alias("last_micros"),
-        F.max_by(F.struct(F.col("latitude"), F.col("longitude"), t.alias("ts")),
-                 F.when(located, F.struct(t, F.col("transaction_id")))).alias("loc"),
-    )
-    amount_mean, amount_m2, _ = history._moments(F.col("n"), F.col("s1"), F.col("s2"), 100.0)
-    hour_mean, hour_m2, _ = history._moments(F.col("n"), F.col("h1"), F.col("h2"), 60.0)
-    W = window_seconds * 1_000_000
-    recent = (pay.select("customer_id", t.alias("t"))
-              .join(agg.select("customer_id", "last_micros"), "customer_id")
-              .filter(F.col("t") > F.col("last_micros") - W)
-              .groupBy("customer_id").agg(F.sort_array(F.collect_list("t")).alias("recent_micros")))
-    return agg.join(recent, "customer_id", "left").select(
-        "customer_id",
-        F.col("n").alias("amount_count"), amount_mean.alias("amount_mean"), amount_m2.alias("amount_m2"),
-        F.col("n").alias("hour_count"), hour_mean.alias("hour_mean"), hour_m2.alias("hour_m2"),
-        "recent_micros",
-        F.col("loc.latitude").alias("last_latitude"), F.col("loc.longitude").alias("last_longitude"),
-        F.col("loc.ts").alias("last_located_micros"),
-    )
+    """Each customer's scoring state after all its payments, for starting a stream."""
+    return history.state_snapshot(load_payments(spark, data_dir), window_seconds)
