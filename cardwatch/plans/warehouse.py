@@ -57,9 +57,10 @@ CONTRACT_COLUMNS = {
 class Warehouse:
     """Locations of the warehouse tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, bronze_root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.bronze_root = bronze_root
         self._pending: dict[str, str] = {}
 
     def path(self, name: str) -> str:
@@ -366,6 +367,4 @@ def built_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     append_missing(spark, balerts, f"{root}/bronze_alerts", ["kafka_partition", "kafka_offset"])
     refresh(spark, spark.read.parquet(f"{root}/bronze_transactions"), spark.read.parquet(f"{root}/bronze_alerts"),
             f"{root}/gold")
-    w = Warehouse(spark, f"{root}/gold")
-    w.bronze_root = root
-    return w
+    return Warehouse(spark, f"{root}/gold", bronze_root=root)

@@ -1,6 +1,8 @@
 """Physical-plan checks: batch scoring and the warehouse stay JVM-side, without
 Cartesian products, and per-customer history is not one window per customer."""
 
+import contextlib
+import io
 import os
 import re
 
@@ -10,7 +12,10 @@ from cardwatch.plans import detection, marts
 
 
 def physical(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
