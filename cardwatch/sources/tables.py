@@ -47,10 +47,11 @@ def spread(df: DataFrame) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for written tables and checkpoints.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir`` (the session's
-    checkpoint directory).  Only when nothing is configured -- a local session, as in
-    tests -- does the job create a fresh folder of its own and register it as the
-    checkpoint directory, so that ``DataFrame.checkpoint`` works as well.
+    This is the folder the cluster names in ``spark.checkpoint.dir`` (or the
+    session's checkpoint directory, if one was set).  Only a local session with
+    nothing configured -- as in tests -- gets a fresh folder of its own; on a
+    cluster a missing setting is an error, since a machine-local folder would not
+    be visible to the executors.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +61,8 @@ def shared_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="cardwatch-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
