@@ -47,7 +47,8 @@ def validate_reference_data(customers: DataFrame, stores: DataFrame) -> DataFram
             F.when(F.coalesce(~F.col("longitude").between(-180.0, 180.0), F.lit(False)), "bad_longitude"),
         ).alias("errors"),
     )
-    return cust.unionByName(store).withColumn("is_valid", F.size("errors") == 0)
+    both = cust.unionByName(store)
+    return both.select("entity", "entity_id", "version", (F.size("errors") == 0).alias("is_valid"), "errors")
 
 
 def latest_version(feed: DataFrame, key: str, order: str) -> DataFrame:
