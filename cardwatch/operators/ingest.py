@@ -179,7 +179,12 @@ def normalised_payload() -> Column:
 
 def bronze_rows(messages: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Bronze rows for the valid message coordinates of ``messages``."""
-    valid = validate_payments(decode_payments(distinct_coordinates(messages))).filter("is_valid")
+    return bronze_from_checked(validate_payments(decode_payments(distinct_coordinates(messages))), ingested_at)
+
+
+def bronze_from_checked(checked: DataFrame, ingested_at: Column | None = None) -> DataFrame:
+    """Bronze rows from already decoded and validated messages (one per coordinate)."""
+    valid = checked.filter("is_valid")
     return valid.select(
         F.col("topic").alias("kafka_topic"), "kafka_partition", "kafka_offset",
         F.col("event_ts").alias("event_timestamp"),

@@ -12,11 +12,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.operators import alerts as alert_ops
 from cardwatch.operators import ingest, quality
 from cardwatch.operators import warehouse as wh
 from cardwatch.plans import marts
 from cardwatch.sources.sinks import append_missing
-from cardwatch.sources.tables import new_run_dir, read_table, use_utc
+from cardwatch.sources.tables import materialize, new_run_dir, read_table, use_utc
 
 DEFAULT_AS_OF = "2026-03-18 12:00:00"
 DEFAULT_FRESHNESS_AS_OF = "2026-03-31 16:00:00"
@@ -94,17 +95,48 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
                    freshness_as_of: str = DEFAULT_FRESHNESS_AS_OF, log_path: str | None = None) -> DataFrame:
-    """Run every check and append one pass/warn/fail row per check to the quality log."""
+    """Run every check and append one pass/warn/fail row per check to the quality log.
+
+    The raw topic is decoded once and silver is built once (both materialized),
+    and every check reads those shared tables.
+    """
+    use_utc(spark)
+    msgs = ingest.distinct_coordinates(read_table(spark, data_dir, "payment_messages"))
+    decoded = materialize(ingest.validate_payments(ingest.decode_payments(msgs)))
+    bronze = ingest.bronze_from_checked(decoded)
+    balerts = alert_ops.bronze_alert_rows(read_table(spark, data_dir, "alert_messages"))
+    silver = materialize(wh.clean_transactions(bronze, balerts))
+    names = marts._names(bronze)
+    stats = wh.customer_stats(silver, names)
+    facts = wh.fact_transactions(silver, wh.dim_customer(stats), wh.dim_store(silver))
+    alert_facts = wh.fact_alerts(wh.clean_alerts(balerts), wh.dim_customer(stats))
+    feed = read_table(spark, data_dir, "customer_feed")
+    stores = read_table(spark, data_dir, "store_master")
     checked_at = _ts(as_of)
-    null_rate = check_null_rate(spark, data_dir, as_of=as_of)
-    dupes = check_unique(spark, data_dir).agg(F.count("*").alias("duplicated_keys"),
-                                              F.coalesce(F.sum("occurrences"), F.lit(0)).alias("rows"))
-    fresh = check_freshness(spark, data_dir, freshness_as_of)
-    amounts = check_amounts(spark, data_dir, as_of)
-    not_null = check_not_null(spark, data_dir).agg(F.sum("null_rows").alias("violations"))
-    values = check_accepted_values(spark, data_dir).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
-    ranges = check_accepted_range(spark, data_dir).agg(F.sum("violations").alias("violations"))
-    rels = check_relationships(spark, data_dir).agg(F.count("*").alias("violations"))
+
+    null_rate = quality.check_null_rate(decoded, "customer_id", "broker_ts", checked_at)
+    dupes = quality.check_unique(decoded, "transaction_id").agg(
+        F.count("*").alias("duplicated_keys"), F.coalesce(F.sum("occurrences"), F.lit(0)).alias("rows"))
+    fresh = quality.check_freshness(bronze, "broker_ts", _ts(freshness_as_of))
+    amounts = quality.check_amounts(decoded, "amount", "broker_ts", checked_at)
+    not_null = quality.check_not_null(decoded, REQUIRED).agg(F.sum("null_rows").alias("violations"))
+    values = reduce(DataFrame.unionByName, [
+        quality.check_accepted_values(decoded, "currency", ["BRL", "USD", "EUR"], "currency"),
+        quality.check_accepted_values(silver, "is_valid", [True, False], "is_valid"),
+        quality.check_accepted_values(stats, "risk_profile", ["normal", "medium", "high"], "risk_derived"),
+        quality.check_accepted_values(feed, "risk_profile", ["low", "normal", "high", "critical"], "risk_feed"),
+    ]).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("violations"))
+    ranges = reduce(DataFrame.unionByName, [
+        quality.check_accepted_range(silver, "amount", "amount_positive", low=0, low_inclusive=False),
+        quality.check_accepted_range(silver, "fraud_score", "score_unit", low=0, high=1),
+        quality.check_accepted_range(wh.daily_fraud(facts, alert_facts), "fraud_rate", "rate_unit", low=0, high=1),
+        quality.check_accepted_range(wh.hourly_sales(facts), "transaction_count", "count_min", low=1),
+        quality.check_accepted_range(stats, "total_transactions", "customer_count_min", low=1),
+    ]).agg(F.sum("violations").alias("violations"))
+    valid_silver = silver.filter("is_valid")
+    rels = quality.check_relationships(valid_silver, "customer_id", feed, "customer_id").unionByName(
+        quality.check_relationships(valid_silver, "store_id", stores, "store_id")).agg(
+        F.count("*").alias("violations"))
 
     def zero_is_pass(c: str):
         return F.when(F.col(c) == 0, "pass").otherwise("fail")
