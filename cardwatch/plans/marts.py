@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cardwatch.operators import alerts as alert_ops
 from cardwatch.operators import ingest, reports
 from cardwatch.operators import warehouse as wh
-from cardwatch.plans.warehouse import CONTRACT_COLUMNS, raw_bronze
+from cardwatch.plans.warehouse import PUBLIC_COLUMNS, raw_bronze
 from cardwatch.sources.tables import read_table, use_utc
 
 DEFAULT_SEVERITY_AS_OF = "2026-03-31 00:00:00"
@@ -49,7 +49,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     _, balerts = _bronze(spark, data_dir)
-    return wh.clean_alerts(balerts).select(*CONTRACT_COLUMNS["clean_alerts"])
+    return wh.clean_alerts(balerts).select(*PUBLIC_COLUMNS["clean_alerts"])
 
 
 def _stats(spark: SparkSession, data_dir: str) -> DataFrame:

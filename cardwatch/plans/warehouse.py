@@ -45,7 +45,7 @@ PARTITION = {
     "hourly_sales": "date_key",
     "daily_fraud": "date_key",
 }
-CONTRACT_COLUMNS = {
+PUBLIC_COLUMNS = {
     "clean_transactions": wh.SILVER_COLUMNS,
     "clean_alerts": ["transaction_id", "alert_type", "customer_id", "fraud_score", "rules_triggered",
                      "raw_payload", "detected_at", "schema_version", "ingested_at"],
@@ -96,7 +96,7 @@ class Warehouse:
         self._pending[name] = StructType(fields).json()
 
     def save_schemas(self) -> None:
-        """Store the schemas of the tables written by this run (small driver-side table)."""
+        """Store the schemas of the tables written by this run (a small table)."""
         stored = read_if_exists(self.spark, self.path("_schemas"))
         known = {r["table_name"]: r["schema_json"] for r in stored.collect()} if stored is not None else {}
         known.update(self._pending)
@@ -107,7 +107,7 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """A warehouse table with only its public columns (partition helpers dropped)."""
         df = self.raw(name)
-        cols = CONTRACT_COLUMNS.get(name)
+        cols = PUBLIC_COLUMNS.get(name)
         if cols:
             return df.select(*cols)
         if name == "fact_transactions":
