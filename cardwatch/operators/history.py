@@ -67,6 +67,8 @@ def customer_history(
     window_seconds: int = DEFAULT_WINDOW_SECONDS,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     method: str = "ghost",
+    since_micros: int | None = None,
+    until_micros: int | None = None,
 ) -> DataFrame:
     """Add history columns to every payment.
 
@@ -86,6 +88,11 @@ def customer_history(
       its bucket) is subtracted from the payment's own rank.  Buckets may be
       shorter than ``W`` -- for customers so busy that ``W`` of their payments is
       too much for one task -- at the cost of joining the probes back by id.
+
+    ``since_micros`` / ``until_micros`` (epoch microseconds, half-open) limit the
+    output to payments with event times in that range.  Earlier payments still
+    count as history through the bucket prefixes (an aggregate over all rows),
+    but only the buckets the range needs are sorted and windowed.
     """
     if method not in ("ghost", "probe"):
         raise ValueError(f"unknown method {method!r}")
@@ -118,16 +125,25 @@ def customer_history(
             F.lit(None).cast(real.schema["_row"].dataType).alias("_row"),
         )
 
+    # Rows the windows need: with a range, its buckets plus the lead-in that
+    # ghosts or probes of the range reach back to.
+    needed = real
+    if since_micros is not None:
+        needed = needed.filter(F.col("_b") >= (since_micros - W) // L - 1)
+    if until_micros is not None:
+        needed = needed.filter(F.col("_t") < until_micros)
+
     if method == "ghost":
         # Payments from the last W of a bucket, copied into the next bucket so
         # that the trailing span of every payment lies inside its own partition.
-        extra = narrow(real.filter(F.col("_t") > (F.col("_b") + 1) * L - W), F.col("_b") + 1, F.col("_t"))
+        extra = narrow(needed.filter(F.col("_t") > (F.col("_b") + 1) * L - W), F.col("_b") + 1, F.col("_t"))
     else:
         # One probe per payment at t - W, in the bucket holding t - W.
-        extra = narrow(real, F.floor((F.col("_t") - W) / L), F.col("_t") - W)
+        extra = narrow(needed, F.floor((F.col("_t") - W) / L), F.col("_t") - W)
 
-    # Bucket table over payments (and, for probes, their buckets with no payments).
-    base = real if method == "ghost" else real.unionByName(extra)
+    # Bucket table over all payments (and, for probes, their buckets with no payments).
+    base = real if method == "ghost" else real.unionByName(
+        narrow(real, F.floor((F.col("_t") - W) / L), F.col("_t") - W) if since_micros is not None else extra)
     buckets = base.groupBy("_c", "_b").agg(
         F.count("_cents").alias("n"),
         F.sum("_cents").alias("s1"),
@@ -147,7 +163,7 @@ def customer_history(
         F.last("loc", ignorenulls=True).over(wb).alias("ploc"),
     )
 
-    rows = real.unionByName(extra).join(prefix, ["_c", "_b"], "left")
+    rows = needed.unionByName(extra).join(prefix, ["_c", "_b"], "left")
     order = Window.partitionBy("_c", "_b").orderBy("_t", "_k", "_id")
     prior = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -180,6 +196,8 @@ def customer_history(
                 .withColumn("velocity_count", F.col("velocity_count") - F.col("_before")))
     else:
         hist = hist.filter(F.col("_k") == _REAL)
+    if since_micros is not None:
+        hist = hist.filter(F.col("_t") >= since_micros)
 
     amount_mean, amount_m2, amount_sd = _moments(F.col("n"), F.col("s1"), F.col("s2"), 100.0)
     hour_mean, hour_m2, hour_sd = _moments(F.col("n"), F.col("h1"), F.col("h2"), 60.0)

@@ -39,22 +39,37 @@ def stored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_history(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
-                    bucket_seconds: int | None = None, method: str = "ghost") -> DataFrame:
+                    bucket_seconds: int | None = None, method: str = "ghost",
+                    since: str | None = None, until: str | None = None) -> DataFrame:
     """History columns of every payment; the bucket length adapts to the busiest
     customer unless given."""
     pay = stored_payments(spark, data_dir)
     window = settings.velocity_window_seconds
     if bucket_seconds is None:
         bucket_seconds, method = history.choose_history_layout(pay, window)
-    return history.customer_history(pay, window, bucket_seconds, method)
+    return history.customer_history(pay, window, bucket_seconds, method, _micros(since), _micros(until))
+
+
+def _micros(ts: str | None) -> int | None:
+    """Epoch microseconds of a UTC timestamp text."""
+    if ts is None:
+        return None
+    import datetime as dt
+
+    d = dt.datetime.fromisoformat(ts)
+    d = d.replace(tzinfo=dt.timezone.utc) if d.tzinfo is None else d
+    return int((d - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1))
 
 
 def scored_payments(spark: SparkSession, data_dir: str, settings: rules.RuleSettings = rules.DEFAULT_SETTINGS,
-                    bucket_seconds: int | None = None, method: str = "ghost") -> DataFrame:
+                    bucket_seconds: int | None = None, method: str = "ghost",
+                    since: str | None = None, until: str | None = None) -> DataFrame:
     """Every payment with history, per-rule results, ``fraud_score`` and ``rules_triggered``.
 
-    The history layout is chosen from the data unless ``bucket_seconds`` is given."""
-    hist = payment_history(spark, data_dir, settings, bucket_seconds, method)
+    The history layout is chosen from the data unless ``bucket_seconds`` is given.
+    ``since``/``until`` (UTC, half-open) score only payments in that event-time
+    range, still using every earlier payment as history."""
+    hist = payment_history(spark, data_dir, settings, bucket_seconds, method, since, until)
     watch = read_table(spark, data_dir, "watchlist")
     return rules.apply_rules(rules.with_blacklist(hist, watch), settings)
 
@@ -75,10 +90,10 @@ def score_date_range(spark: SparkSession, data_dir: str, start: str = DEFAULT_RA
                      end: str = DEFAULT_RANGE_END) -> DataFrame:
     """Scores of the payments with event time in ``[start, end)``.
 
-    History is computed over all payments first and the range is applied after
-    the windows, so earlier payments still count as history.
+    Earlier payments count as history through the bucket prefixes; only the
+    buckets the range needs are sorted and windowed.
     """
-    scored = rules.scored_columns(scored_payments(spark, data_dir))
+    scored = rules.scored_columns(scored_payments(spark, data_dir, since=start, until=end))
     return scored.filter((F.col("event_ts") >= F.lit(start).cast("timestamp"))
                          & (F.col("event_ts") < F.lit(end).cast("timestamp")))
 

@@ -163,3 +163,28 @@ def test_layout_switches_to_probes_for_dense_customers(spark):
     pay = ingest.payments(messages(spark, pays))
     assert history.choose_history_layout(pay, 600, max_rows_per_bucket=1000) == (3600, "ghost")
     assert history.choose_history_layout(pay, 600, max_rows_per_bucket=10) == (150, "probe")
+
+
+@pytest.mark.parametrize("bucket,method", [(3600, "ghost"), (600, "ghost"), (90, "probe")])
+def test_range_scoring_equals_full_scoring(spark, data_root, bucket, method):
+    import os
+
+    from cardwatch.plans import detection
+
+    folder = os.path.join(data_root, "sf0.01")
+    start, end = "2026-03-16 00:00:00", "2026-03-23 00:00:00"
+    cols = ["transaction_id", "fraud_score", "rules_triggered", "velocity_count", "amount_count", "prev_transaction_id"]
+    part = {r.transaction_id: r for r in detection.scored_payments(
+        spark, folder, bucket_seconds=bucket, method=method, since=start, until=end).select(*cols).collect()}
+    full = detection.scored_payments(spark, folder, bucket_seconds=3600)
+    from pyspark.sql import functions as F
+
+    want = {r.transaction_id: r for r in full.filter(
+        (F.col("event_ts") >= F.lit(start).cast("timestamp")) & (F.col("event_ts") < F.lit(end).cast("timestamp"))
+    ).select(*cols).collect()}
+    assert part.keys() == want.keys() and part
+    for k, w in want.items():
+        p = part[k]
+        assert (p.velocity_count, p.amount_count, p.prev_transaction_id, list(p.rules_triggered)) == (
+            w.velocity_count, w.amount_count, w.prev_transaction_id, list(w.rules_triggered)), k
+        assert p.fraud_score == pytest.approx(w.fraud_score, abs=1e-12)
