@@ -140,3 +140,27 @@ def test_alert_decoding_and_published_alerts_round_trip(spark):
         "msg_key", "msg_value", F.lit("alerts").alias("topic"), F.lit(0).alias("kafka_partition"),
         F.lit(1).cast("bigint").alias("kafka_offset"), F.current_timestamp().alias("broker_ts"))).first()
     assert again.is_valid and again.detected_at == rows[0].detected_at
+
+
+def test_dead_letter_rates_match_validation(spark, data_root):
+    import os
+
+    from cardwatch.plans import ingestion
+    from cardwatch.sources.tables import read_table
+
+    folder = os.path.join(data_root, "odd")
+    msgs = read_table(spark, folder, "payment_messages")
+    checked = ingest.validate_payments(ingest.decode_payments(ingest.distinct_coordinates(msgs))).collect()
+    per_hour, bad = {}, {}
+    for r in checked:
+        hour = r.broker_ts.replace(minute=0, second=0, microsecond=0)
+        per_hour[hour] = per_hour.get(hour, 0) + 1
+        if not r.is_valid:
+            kind = "deserialization_error" if list(r.errors) == ["not_json"] else "validation_error"
+            bad[(hour, kind)] = bad.get((hour, kind), 0) + 1
+    got = {(r.hour, r.error_type): r for r in ingestion.dead_letter_rates(spark, folder).collect()}
+    assert set(got) == set(bad)
+    for key, n in bad.items():
+        assert got[key].dead_letters == n
+        assert got[key].share == pytest.approx(n / per_hour[key[0]])
+        assert got[key].per_second == pytest.approx(n / 3600)
