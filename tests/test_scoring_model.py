@@ -123,3 +123,32 @@ def test_state_snapshot_matches_model(spark, data_root):
             assert (r.last_latitude, r.last_longitude) == (located[-1]["latitude"], located[-1]["longitude"])
         else:
             assert r.last_latitude is None
+
+
+def test_customer_stats_match_model(spark, data_root):
+    from decimal import Decimal
+
+    from cardwatch.plans import marts
+
+    folder = os.path.join(data_root, "odd")
+    msgs = _messages(folder)
+    pays = model.payments(msgs)
+    names = {}
+    for m in msgs:
+        d = model.decode(m["msg_value"])
+        if not model.errors(d) and d["customer_name"] is not None:
+            c = d["customer_id"]
+            names[c] = max(names.get(c, d["customer_name"]), d["customer_name"])
+    by_c = {}
+    for p in pays:
+        by_c.setdefault(p["customer_id"], []).append(p)
+    got = {r.customer_id: r for r in marts.customer_stats(spark, folder).collect()}
+    assert set(got) == set(by_c)
+    for c, rows in by_c.items():
+        r = got[c]
+        assert r.total_transactions == len(rows)
+        mean = sum(p["amount"] for p in rows) / len(rows)
+        assert abs(r.avg_transaction_amt - mean) < Decimal("0.000001")
+        assert r.name == names.get(c, "Unknown")
+        assert r.first_seen_at.replace(tzinfo=model.UTC) == min(p["event_ts"] for p in rows)
+        assert r.last_seen_at.replace(tzinfo=model.UTC) == max(p["event_ts"] for p in rows)
