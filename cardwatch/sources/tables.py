@@ -87,3 +87,41 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+class Workspace:
+    """Intermediate tables of one job, written to the shared folder and removed when it ends.
+
+    Written tables cut lineage: a lost executor costs a reread, not a recomputation.
+    Use it as a context manager.  What ``keep`` writes stays for the caller; what
+    ``save`` writes is deleted on leaving the block, so nothing returned may read it.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.label = label
+        self.root = new_run_dir(spark, f"{label}-work")
+        self.saved = 0
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self.saved:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and return it read back; it lives until the block ends."""
+        self.saved += 1
+        return written(df, f"{self.root}/{self.saved}")
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to a folder of its own that outlives the block."""
+        return written(df, new_run_dir(self.spark, self.label))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it back with its own schema."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
