@@ -89,6 +89,17 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+# Bytes of one batch of rows that Spark hands to Python at a time.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Limit batches for Python by bytes, as rows with long texts make the default 10,000 rows large."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if int(spark.conf.get(key).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(key, BATCH_BYTES)
+
+
 class Workspace:
     """Intermediate tables of one job, written to the shared folder and removed when it ends.
 
@@ -102,6 +113,7 @@ class Workspace:
         self.label = label
         self.root = new_run_dir(spark, f"{label}-work")
         self.saved = 0
+        bound_batches(spark)
 
     def __enter__(self) -> Workspace:
         return self
