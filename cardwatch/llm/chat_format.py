@@ -27,6 +27,8 @@ from typing import Any, NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from cardwatch.sources.tables import bound_batches
+
 TURNS = """{% for turn in turns %}<|im_start|>{{ turn.role|line }}
 {% if turn.role == 'assistant' %}{% generation %}{{ turn.text|escape }}{% endgeneration %}{% else %}\
 {{ turn.text|escape }}{% endif %}<|im_end|>
@@ -267,6 +269,7 @@ def formatted(turns: DataFrame, template: str = TURNS) -> DataFrame:
     very long conversations have one part, 0.
     """
     compiled(template)  # a faulty template fails here
+    bound_batches(turns.sparkSession)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         write = compiled(template)

@@ -23,7 +23,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import bound_batches, read_table
 
 SAMPLE = 2000
 PIECE = 256
@@ -102,6 +102,7 @@ def _logistic(x: np.ndarray, y: np.ndarray, share: float) -> tuple[float, float,
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """``docs`` with ``score``: 0 to 1, higher for texts like the good ones."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

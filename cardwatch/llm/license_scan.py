@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from cardwatch.operators.joins import bounded_broadcast
+from cardwatch.sources.tables import bound_batches
 
 SIMILAR_FROM = 0.5
 # Characters taken on each side of a licence word.
@@ -82,6 +83,7 @@ class Templates:
 def own_licenses(files: DataFrame, templates: dict[str, str] | None = None, similar_from: float = SIMILAR_FROM) -> DataFrame:
     """``files`` with ``notice`` (license, similarity), null where no template is similar enough."""
     known = Templates(templates or TEMPLATES)
+    bound_batches(files.sparkSession)
 
     @F.arrow_udf(MATCH)
     def notice(texts: pa.Array) -> pa.Array:

@@ -124,7 +124,7 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             for items in shingle_sets(batch.column(0)):
                 waiting.append(items)
                 size += len(items)
-                if size > 1 << 21:
+                if size > 1 << 20:
                     known, waiting, size = _tally(known, waiting), [], 0
         tokens, counts = _tally(known, waiting)
         seen = counts > 1

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from cardwatch.llm.words import slices, text_bytes, word_bounds
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import bound_batches, read_table
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -272,6 +272,7 @@ def find(docs: DataFrame, model: Model | None = None) -> DataFrame:
     those of the patterns.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or train())
+    bound_batches(docs.sparkSession)
 
     @F.arrow_udf(SPANS)
     def spans(texts: pa.Array) -> pa.Array:

@@ -20,7 +20,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from cardwatch.sources.tables import read_table
+from cardwatch.sources.tables import bound_batches, read_table
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private|auth|bearer|credential", re.I)
@@ -87,6 +87,8 @@ def train(spark: SparkSession, findings: list[tuple[int, list[float]]] | None =
 
 def secrets(docs: DataFrame, model: RandomForestClassificationModel | None = None) -> DataFrame:
     """Candidates in docs (text and, if present, path): the other columns, start, end, probability, is_secret."""
+    bound_batches(docs.sparkSession)
+
     @F.arrow_udf(FINDINGS)
     def find(texts: pa.Array, paths: pa.Array) -> pa.Array:
         out = [candidates(t.as_py() or "", p.as_py() or "") for t, p in zip(texts, paths, strict=True)]

@@ -19,7 +19,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 # Texts are hashed in stretches of about this many bytes, which bounds the scratch arrays.
-STRETCH = 1 << 19
+STRETCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[str, np.ndarray] = {}
@@ -99,7 +99,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+def slices(texts: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
     """Cut a string array into runs of rows of about ``most_bytes`` bytes (at least one row each)."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
