@@ -112,6 +112,36 @@ def node_of(items: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
+def parity_map(items: np.ndarray) -> bytes:
+    """Whether an odd number of items falls on each of so many places, at least one per item.
+
+    Two sets differ in at least as many elements as their maps do in places.
+    """
+    size = BITS
+    while size < len(items):
+        size *= 4
+    return np.packbits((np.bincount((items % np.uint64(size)).astype(np.int64), minlength=size) & 1).astype(bool)).tobytes()
+
+
+def _by_width(bits: pa.Array) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """Each map's width in 64-bit words, and for each width w: where in its matrix each map at least
+    as wide stands, and the matrix of these, folded to w."""
+    if isinstance(bits, pa.ChunkedArray):
+        bits = bits.combine_chunks()
+    maps = bits.to_pylist()
+    widths = np.array([len(m) // 8 for m in maps], dtype=np.int64)
+    out = {}
+    for width in np.unique(widths):
+        place, parts = np.full(len(maps), -1), []
+        for wider in np.unique(widths[widths >= width]):
+            own = np.flatnonzero(widths == wider)
+            place[own] = sum(map(len, parts)) + np.arange(len(own))
+            words = np.frombuffer(b"".join(maps[k] for k in own), dtype=np.uint64)
+            parts.append(np.bitwise_xor.reduce(words.reshape(len(own), -1, width), axis=1))
+        out[int(width)] = place, np.concatenate(parts)
+    return widths, out
+
+
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles and their document counts, sorted by hash.
 
@@ -159,8 +189,7 @@ def _features(common: tuple[np.ndarray, np.ndarray], percent: int):
             n = len(items)
             nodes.append(node_of(items))
             sizes.append(n)
-            bits.append(np.packbits((np.bincount((items % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1)
-                                    .astype(bool)).tobytes())
+            bits.append(parity_map(items))
             if n and len(tokens):
                 at = np.minimum(np.searchsorted(tokens, items), len(tokens) - 1)
                 often = np.where(tokens[at] == items, counts[at], 0)
@@ -216,17 +245,24 @@ def _reachable(n_a: np.ndarray, n_b: np.ndarray, differ: np.ndarray, percent: in
     return (100 + percent) * (both - differ) >= 2 * percent * both
 
 
-def _words_of(bits: pa.Array) -> np.ndarray:
-    if not len(bits):
-        return np.zeros((0, BITS // 64), np.uint64)
-    return np.frombuffer(b"".join(bits.to_pylist()), dtype=np.uint64).reshape(len(bits), BITS // 64)
+def _differ(maps: tuple, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many places the maps of a and b differ, at the width of the narrower."""
+    widths, folded = maps
+    out, narrow = np.zeros(len(a), dtype=np.int64), np.minimum(widths[a], widths[b])
+    for width, (place, words) in folded.items():
+        own = np.flatnonzero(narrow == width)
+        for at in range(0, len(own), 1 << 14):
+            k = own[at:at + (1 << 14)]
+            out[k] = np.bitwise_count(words[place[a[k]]] ^ words[place[b[k]]]).sum(axis=1, dtype=np.int64)
+    return out
 
 
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that the bit maps do not rule out."""
     @F.arrow_udf("boolean")
     def possible(n_a: pa.Array, n_b: pa.Array, bits_a: pa.Array, bits_b: pa.Array) -> pa.Array:
-        differ = np.bitwise_count(_words_of(bits_a) ^ _words_of(bits_b)).sum(axis=1, dtype=np.int64)
+        rows = len(n_a)
+        differ = _differ(_by_width(pa.concat_arrays([bits_a, bits_b])), np.arange(rows), np.arange(rows, 2 * rows))
         return pa.array(_reachable(n_a.to_numpy(), n_b.to_numpy(), differ, percent))
 
     side = lambda x: nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("bits").alias(f"bits_{x}"))
@@ -284,44 +320,50 @@ def _crossing(lists: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int
             .repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "n"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, ["token", "i", "j"]):
-            block, node, n, root = (group.column(c).to_numpy() for c in ("block", "node", "n", "root"))
-            bits = _words_of(group.column("bits").combine_chunks())
-            within = group.column("i")[0] == group.column("j")[0]
-            found = []
-            for k in range(len(n) - 1):
-                stop = int(np.searchsorted(n, n[k] * 100 // percent, "right"))
-                others = np.arange(k + 1, max(k + 1, stop))
-                others = others[(root[others] != root[k]) & (within | (block[others] != block[k]))]
-                if len(others):
-                    differ = np.bitwise_count(bits[others] ^ bits[k]).sum(axis=1, dtype=np.int64)
-                    others = others[_reachable(n[others], n[k], differ, percent)]
-                    found.append(np.stack([np.minimum(node[others], node[k]), np.maximum(node[others], node[k])]))
-            if found:
-                a, b = np.concatenate(found, axis=1)
-                yield pa.record_batch({"a": a, "b": b})
+        for table in _whole_groups(batches, ["token", "i", "j"]):
+            i, j, block, node, n, root = (table.column(c).to_numpy() for c in ("i", "j", "block", "node", "n", "root"))
+            maps = _by_width(table.column("bits"))
+            ends = np.concatenate([np.flatnonzero(_changes(table, ["token", "i", "j"])) + 1, [len(n)]])
+            end = ends[np.searchsorted(ends, np.arange(len(n)), "right")]
+            # Compare every row with the next in its group, then with the one after, and so on,
+            # until the group ends or the sets, which are in order of size, become too large.
+            a, step = np.arange(len(n)), 1
+            while len(a := a[a + step < end[a]]):
+                a = a[percent * n[a + step].astype(np.int64) <= 100 * n[a].astype(np.int64)]
+                x = a[(root[a] != root[a + step]) & ((i[a] == j[a]) | (block[a] != block[a + step]))]
+                x = x[_reachable(n[x], n[x + step], _differ(maps, x, x + step), percent)]
+                if len(x):
+                    yield pa.record_batch({"a": np.minimum(node[x], node[x + step]), "b": np.maximum(node[x], node[x + step])})
+                step += 1
 
     return rows.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of rows with equal keys, from sorted batches."""
-    kept = None
+def _changes(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """Whether each row but the first has other keys than the one before."""
+    changed = np.zeros(max(0, table.num_rows - 1), dtype=bool)
+    for key in keys:
+        values = table.column(key).to_numpy()
+        changed |= values[1:] != values[:-1]
+    return changed
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Sorted batches cut anew, so that rows with equal keys are together."""
+    kept: list[pa.Table] = []
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = pa.concat_tables([kept, table]) if kept is not None else table
-        if not table.num_rows:
+        if not batch.num_rows:
             continue
-        changed = np.zeros(table.num_rows - 1, dtype=bool)
-        for key in keys:
-            values = table.column(key).to_numpy()
-            changed |= values[1:] != values[:-1]
-        cuts = [0, *(np.flatnonzero(changed) + 1)]
-        for low, high in zip(cuts, cuts[1:], strict=False):
-            yield table.slice(low, high - low)
-        kept = table.slice(cuts[-1])
-    if kept is not None and kept.num_rows:
-        yield kept
+        table = pa.Table.from_batches([batch])
+        own = np.flatnonzero(_changes(pa.concat_tables([kept[-1].slice(kept[-1].num_rows - 1), table]) if kept else table, keys))
+        own = own if kept else own + 1
+        if len(own):
+            yield pa.concat_tables([*kept, table.slice(0, own[-1])])
+            kept = []
+            table = table.slice(own[-1])
+        kept.append(table)
+    if kept:
+        yield pa.concat_tables(kept)
 
 
 def document_classes(spark, data_dir: str) -> DataFrame:
