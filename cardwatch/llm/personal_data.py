@@ -52,6 +52,11 @@ ring [phone:+49 30 901820] before 18:00
 [card:8123456712345678] [email:x.12@mail4.example.com] joined
 tel [phone:+33 1 99 00 12 34] fax
 [ip:100.64.12.200] [card:2720123456781234] twice
+[phone:+1 (505) 555-0104] [ip:10.0.0.7] and [phone:+1 (606) 555-0105] [ip:192.0.2.1]
+[phone:+1 (707) 555-0106] [card:5555123412341234] follow
+upgrade to v2.0 or v3.1.4, then python3.12 and x86_64
+address 999.1.1.1 and 300.400.1.2 are no addresses
+b2b and mp3 files in h264, a4 or 3d
 licensed under the license, version 2.0. all rights
 version 3. of 29 june 2007
 under cc by-nc 4.0. and by-sa 3.0
@@ -121,13 +126,16 @@ def core(word: str) -> tuple[int, int]:
 
 def shape_features(word: str) -> tuple[str, ...]:
     """What the model sees of a word: its shape, and how long its digits are."""
+    octets = word.split(".")
+    address = len(octets) == 4 and all(re.fullmatch("[0-9]{1,3}", p) and int(p) < 256 for p in octets)
     word = re.sub(r"[^\W\d_]+", "a", word)
     runs = [len(r) for r in re.findall(r"[0-9]+", word)]
     short = re.sub(r"(a?d)+a?", lambda m: m[0] if len(m[0]) < 4 else "mix", re.sub(r"[0-9]+", "d", word))
     digits = sum(runs)
     size = next((str(k) for k in (0, 3, 7, 11, 15, 19) if digits <= k), "more")
     return f"shape {short[:24]}", f"digits {size}", f"shape {short[:24]} digits {size}", \
-        f"longest {min(max(runs, default=0), 20)}", f"first {short[:1]}", f"at {'@' in word} dots {min(word.count('.'), 4)}"
+        f"longest {min(max(runs, default=0), 20)}", f"first {short[:1]}", f"at {'@' in word} dots {min(word.count('.'), 4)}", \
+        f"address {address}"
 
 
 @dataclass(frozen=True)
