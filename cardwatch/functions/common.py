@@ -17,9 +17,10 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_half_up(c: Column | str, digits: int, precision: int = 18) -> Column:
+def round_half_up(c: Column | str, digits: int, precision: int = 28) -> Column:
     """Round half up to ``digits`` decimals through a decimal, the way the stored
-    decimal columns round (Spark's ``round`` on a decimal is HALF_UP)."""
+    decimal columns round (Spark's ``round`` on a decimal is HALF_UP).  The default
+    precision leaves 19 digits before the point."""
     return F.round(col(c).cast(f"decimal({precision},9)"), digits)
 
 

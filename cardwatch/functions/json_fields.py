@@ -28,11 +28,17 @@ def _sql_literal(pattern: str) -> str:
 
 
 def parse_object(text_col: str) -> Column:
-    """VARIANT of a JSON object, or NULL when the text is not exactly one JSON object."""
+    """VARIANT of a JSON object, or NULL when the text is not exactly one JSON object.
+
+    The parser ignores what follows a complete value, so the text is parsed as the
+    first of two array elements, which leaves nothing after it unread.
+    """
     trimmed = f"trim(BOTH ' \\t\\n\\r' FROM {text_col})"
     return F.expr(
         f"CASE WHEN startswith({trimmed}, '{{') AND endswith({trimmed}, '}}') "
-        f"THEN try_parse_json({text_col}) END"
+        f"THEN element_at(transform(array(try_parse_json(concat('[', {text_col}, ',0]'))), "
+        f"p -> CASE WHEN try_variant_get(p, '$[1]', 'string') = '0' AND p:[2] IS NULL "
+        f"THEN try_variant_get(p, '$[0]', 'variant') END), 1) END"
     )
 
 

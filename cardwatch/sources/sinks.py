@@ -94,13 +94,13 @@ def append_missing_by_partition(spark: SparkSession, rows: DataFrame, path: str,
     """``append_missing`` for a table partitioned by ``partition_col``: stored keys
     are read only from the partitions present in ``rows`` (partition pruning), so
     the cost follows the batch, not the table."""
-    batch = rows.dropDuplicates(key).persist()
+    cached = batch = rows.dropDuplicates(key).persist()
     try:
-        values = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        values = [r[0] for r in cached.select(partition_col).distinct().collect()]
         stored = read_if_exists(spark, path)
         if stored is not None and values:
             existing = stored.filter(F.col(partition_col).isin(values)).select(*key)
             batch = batch.join(existing, key, "left_anti")
         batch.write.mode("append").partitionBy(partition_col).parquet(path)
     finally:
-        batch.unpersist()
+        cached.unpersist()

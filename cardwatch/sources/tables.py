@@ -14,6 +14,8 @@ from cardwatch.sources.schemas import TABLE_SCHEMAS
 def use_utc(spark: SparkSession) -> None:
     """All event times are UTC; hours, dates and zone-less timestamps are read in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A JSON object that names a field twice is still an object; the last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 # Raw topic tables: parsing their payloads is the heaviest per-row work.
