@@ -58,12 +58,17 @@ def measures(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
-    """Fit on rows (text, quality), at most ``sample`` of each quality 0 and 1."""
-    order = F.xxhash64("text")
-    counts = {r["quality"]: r["n"] for r in labelled.groupBy("quality").agg(F.count("*").alias("n")).collect()}
-    texts = {q: [r["text"] for r in labelled.where((F.col("quality") == q) & (F.length("text") > 0))
-                 .select("text").orderBy(order, "text").limit(sample).collect()] for q in (0, 1)}
+def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+    """Fit on docs (doc_id, text) with labels (doc_id, quality), at most ``sample`` of each quality 0 and 1.
+
+    The sample is drawn from the labels, so only its own texts are moved.
+    """
+    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
+    counts = {r["quality"]: r["n"] for r in labels.groupBy("quality").agg(F.count("*").alias("n")).collect()}
+    drawn = [labels.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for q in (0, 1)]
+    rows = (docs.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id").where(F.length("text") > 0)
+            .select("quality", "text").collect())
+    texts = {q: sorted(r["text"] for r in rows if r["quality"] == q) for q in (0, 1)}
     share = (counts.get(1, 0) + 1) / (counts.get(0, 0) + counts.get(1, 0) + 2)
     always = float(np.log(share / (1 - share)))
     try:
@@ -117,7 +122,7 @@ def document_scores(spark, data_dir: str) -> DataFrame:
     """Score every document; a quarter of the ids is never trained on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~held_out & F.col("quality").isin(0, 1)).select("doc_id", "quality")
-    model = fit(docs.join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit(docs, labels)
     return scored(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= PREDICT_FROM).cast("int").alias("predicted"))

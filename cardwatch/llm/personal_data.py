@@ -318,5 +318,6 @@ def personal_data(spark, data_dir: str) -> DataFrame:
     found = find(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    counts = [F.size(F.array_remove(F.transform(base, lambda s: s["kind"] != kind), True)).cast("bigint").alias(f"n_{kind}")
+              for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
