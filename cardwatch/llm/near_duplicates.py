@@ -9,13 +9,16 @@ The join uses relations between sets to skip work:
 * Sets that are equal become one.
 * Two similar sets share an element among the first few of either, in any common
   order.  Only these prefixes are indexed, common elements last.
-* Every index list first compares its members with its smallest set only.  What links
-  to it needs no further comparison inside the resulting class: a member's class
-  follows from the answers already found for the set it resembles.
+* Every index list first compares each member with the one before it only, in an order
+  of about equal sizes that differs between lists.  Sets that link need no further
+  comparison inside the resulting class: a member's class follows from the answers
+  already found for the set it resembles.
 * What remains of a list is cut by position into blocks of bounded length.  A pair of
   blocks is skipped when their set sizes cannot match or when they hold one class; the
   others are compared in arrays with a bit-map bound, and only pairs that pass it are
   counted exactly.
+* Two sets that share several lists are left to one of these, known from the first
+  elements of both prefixes.
 
 Elements and sets are known by 64-bit hashes: among a billion distinct texts, the
 chance that any two are taken for one is about 3 %.
@@ -45,6 +48,8 @@ COMMON = 1 << 18
 PER_TASK = 1 << 17
 BITS = 1024
 BLOCK = 4096
+# Elements of a prefix that tell which list answers for a pair.
+HEAD = 16
 
 FEATURES = "struct<node: bigint, n: int, prefix: array<bigint>, bits: binary>"
 SET = "struct<node: bigint, items: array<bigint>>"
@@ -62,12 +67,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, work: Workspace | N
         F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits")))
     lists = work.save(
         nodes.select(F.explode("prefix").alias("token"), "node", "n")
-        .repartition("token").sortWithinPartitions("token", "n", "node")
-        .mapInArrow(_shared, "token bigint, node bigint, n int, place bigint, first bigint, first_n int"))
-
-    stars = lists.where(f"place > 0 and 100L * first_n >= {percent} * n").select(
-        F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = _verified(_possible(stars, nodes, percent), nodes, docs, percent, work)
+        .repartition("token")
+        .sortWithinPartitions("token", F.floor(F.log("n") * 16), F.xxhash64("token", "node"))
+        .mapInArrow(_shared, "token bigint, node bigint, n int, place bigint, before bigint, before_n int"))
+
+    neighbours = lists.where(
+        f"place > 0 and 100L * least(before_n, n) >= {percent}L * greatest(before_n, n)").select(
+        F.least("before", "node").alias("a"), F.greatest("before", "node").alias("b")).distinct()
+    links = _verified(_possible(neighbours, nodes, percent), nodes, docs, percent, work)
     rest = _crossing(lists, connected_components(links, work), nodes, percent, work)
     links = links.union(_verified(rest, nodes, docs, percent, work))
 
@@ -208,10 +215,10 @@ def _features(common: tuple[np.ndarray, np.ndarray], percent: int):
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of rows (token, node, n) sorted by token, those whose token has several rows.
 
-    Adds the place in the token's list and the list's first set.  Only the last row and
-    the head of its list are carried from one batch to the next.
+    Adds the place in the token's list and the set before it there.  Only the last row is
+    carried from one batch to the next.
     """
-    last = None  # token, node, n, place, first, first_n, whether it was given out
+    last = None  # token, node, n, place, whether it was given out
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -220,23 +227,20 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             token, node, n = (np.concatenate([[x], y]).astype(y.dtype)
                               for x, y in zip(last[:3], (token, node, n), strict=True))
         fresh = np.concatenate([[True], token[1:] != token[:-1]])
-        heads = np.flatnonzero(fresh)
-        head = heads[np.cumsum(fresh) - 1]
+        head = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
         place = np.arange(len(token)) - head
-        first, first_n = node[head], n[head]
         if last:
-            same = head == 0
-            place, first, first_n = place + same * last[3], np.where(same, last[4], first), np.where(same, last[5], first_n)
+            place += (head == 0) * last[3]
         several = place > 0
         several[:-1] |= ~fresh[1:]
         given = bool(several[-1])
-        if last and last[6]:
+        if last and last[4]:
             several[0] = False
-            given = given and len(token) > 1
-        out = [token, node, n, place, first, first_n]
-        last = (*(x[-1] for x in out), given)
+        last = token[-1], node[-1], n[-1], place[-1], given
+        # A first row's neighbour is never used: its place is 0, or it was given out before.
+        out = [token, node, n, place, np.roll(node, 1), np.roll(n, 1)]
         yield pa.record_batch([pa.array(x[several]) for x in out],
-                              ["token", "node", "n", "place", "first", "first_n"])
+                              ["token", "node", "n", "place", "before", "before_n"])
 
 
 def _reachable(n_a: np.ndarray, n_b: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
@@ -257,6 +261,30 @@ def _differ(maps: tuple, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
+def _heads(prefixes: pa.ChunkedArray) -> np.ndarray:
+    """One row of HEAD elements for each list, filled up with zeros."""
+    lists = prefixes.combine_chunks()
+    lengths = lists.value_lengths().to_numpy()
+    out = np.zeros((len(lists), HEAD), dtype=np.int64)
+    out[np.arange(HEAD) < lengths[:, None]] = lists.flatten().to_numpy()
+    return out
+
+
+def _answers(token: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the list of ``token`` answers for the pair with these heads.
+
+    It is the list of the smallest element in both heads; without one, every list answers.
+    """
+    out = np.empty(len(token), dtype=bool)
+    none = np.iinfo(np.int64).max
+    for at in range(0, len(token), 1 << 14):
+        k = slice(at, at + (1 << 14))
+        common = (a[k][:, :, None] == b[k][:, None, :]).any(axis=2) & (a[k] != 0)
+        least = np.where(common, a[k], none).min(axis=1)
+        out[k] = (least == token[k]) | ~common.any(axis=1)
+    return out
+
+
 def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that the bit maps do not rule out."""
     @F.arrow_udf("boolean")
@@ -300,7 +328,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
 
 
 def _crossing(lists: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, work: Workspace) -> DataFrame:
-    """Possible pairs (a, b) of one list but of different classes, beside those with its first set."""
+    """Possible pairs (a, b) of one list but of different classes, from lists of three sets or more."""
     longer = lists.where("place = 2").select("token")
     members = (lists.join(longer, "token", "left_semi").select("token", "node", "n", "place")
                .join(roots, "node", "left")
@@ -315,14 +343,15 @@ def _crossing(lists: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int
         "and not (x.root = x.last and y.root = y.last and x.root = y.root)")).selectExpr(
         "x.token", "x.block as i", "y.block as j")
     rows = (members.join(meet, "token").where("block = i or block = j")
-            .join(nodes.select("node", "bits"), "node")
-            .select("token", "i", "j", "block", "node", "n", "root", "bits")
+            .join(nodes.select("node", "bits", F.slice("prefix", 1, HEAD).alias("head")), "node")
+            .select("token", "i", "j", "block", "node", "n", "root", "bits", "head")
             .repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "n"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, ["token", "i", "j"]):
-            i, j, block, node, n, root = (table.column(c).to_numpy() for c in ("i", "j", "block", "node", "n", "root"))
-            maps = _by_width(table.column("bits"))
+            token, i, j, block, node, n, root = (
+                table.column(c).to_numpy() for c in ("token", "i", "j", "block", "node", "n", "root"))
+            maps, heads = _by_width(table.column("bits")), _heads(table.column("head"))
             ends = np.concatenate([np.flatnonzero(_changes(table, ["token", "i", "j"])) + 1, [len(n)]])
             end = ends[np.searchsorted(ends, np.arange(len(n)), "right")]
             # Compare every row with the next in its group, then with the one after, and so on,
@@ -332,6 +361,7 @@ def _crossing(lists: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int
                 a = a[percent * n[a + step].astype(np.int64) <= 100 * n[a].astype(np.int64)]
                 x = a[(root[a] != root[a + step]) & ((i[a] == j[a]) | (block[a] != block[a + step]))]
                 x = x[_reachable(n[x], n[x + step], _differ(maps, x, x + step), percent)]
+                x = x[_answers(token[x], heads[x], heads[x + step])]
                 if len(x):
                     yield pa.record_batch({"a": np.minimum(node[x], node[x + step]), "b": np.maximum(node[x], node[x + step])})
                 step += 1
