@@ -96,8 +96,11 @@ def errors(d) -> list[str]:
     return sorted(e)
 
 
-def payments(messages: list[dict]) -> list[dict]:
-    """Valid messages, one per transaction id (greatest broker_ts, partition, offset)."""
+def payments(messages: list[dict], first: bool = False) -> list[dict]:
+    """Valid messages, one per transaction id: the last to arrive, or the first.
+
+    Messages arrive in order of broker_ts, partition and offset.
+    """
     best = {}
     for m in messages:
         d = decode(m["msg_value"])
@@ -105,8 +108,8 @@ def payments(messages: list[dict]) -> list[dict]:
             continue
         key = (m["broker_ts"], m["kafka_partition"], m["kafka_offset"])
         cur = best.get(d["transaction_id"])
-        if cur is None or key > cur[0]:
-            best[d["transaction_id"]] = (key, d)
+        if cur is None or (key < cur[0] if first else key > cur[0]):
+            best[d["transaction_id"]] = (key, d | {"arrival": key})
     return [d for _, d in best.values()]
 
 
@@ -145,16 +148,19 @@ def haversine(lat1, lon1, lat2, lon2):
     return 6371.0 * math.atan2(across, a * d + b * e + c * f)
 
 
-def score(pays: list[dict], blacklist: set[str], window_s: float = 600.0) -> dict[str, dict]:
-    """Score every payment in its customer's order; returns results by transaction id."""
+def score(pays: list[dict], blacklist: set[str], window_s: float = 600.0, by_arrival: bool = False) -> dict[str, dict]:
+    """Score every payment in its customer's order; returns results by transaction id.
+
+    The order is that of event times, or with ``by_arrival`` that of arrival.
+    """
     by_customer: dict[str, list] = {}
     for p in pays:
         by_customer.setdefault(p["customer_id"], []).append(p)
     out = {}
     for rows in by_customer.values():
-        rows.sort(key=lambda p: (p["event_ts"], p["transaction_id"]))
+        rows.sort(key=lambda p: p["arrival"] if by_arrival else (p["event_ts"], p["transaction_id"]))
         amt, hrs = Stats(), Stats()
-        recent: list[float] = []
+        times: list[float] = []
         last = None
         prev_velocity = 0
         for p in rows:
@@ -168,8 +174,8 @@ def score(pays: list[dict], blacklist: set[str], window_s: float = 600.0) -> dic
                 ratio = amount / (amt.mean * 3)
                 if ratio > 1:
                     trig[0], sc[0] = True, min(1.0, ratio - 0.5)
-            recent.append(t)
-            recent = [x for x in recent if x > t - window_s]
+            times.append(t)
+            recent = [x for x in times if x > t - window_s]
             res["velocity_count"] = len(recent)
             if len(recent) > 5:
                 trig[1], sc[1] = True, min(1.0, (len(recent) - 5) / 5)
