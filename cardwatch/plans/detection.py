@@ -110,20 +110,26 @@ def travel_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.travel_legs(payment_history(spark, data_dir))
 
 
+def _history_rule(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
+    """A rule that needs a payment's history only, so the watchlist is not read."""
+    history_rows = payment_history(spark, data_dir).withColumn("blacklisted", F.lit(False))
+    return rules.rule_view(rules.apply_rules(history_rows), rule)
+
+
 def rule_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_view(scored_payments(spark, data_dir), "FR-001")
+    return _history_rule(spark, data_dir, "FR-001")
 
 
 def rule_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_view(scored_payments(spark, data_dir), "FR-002")
+    return _history_rule(spark, data_dir, "FR-002")
 
 
 def rule_impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_view(scored_payments(spark, data_dir), "FR-003")
+    return _history_rule(spark, data_dir, "FR-003")
 
 
 def rule_time_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rules.rule_view(scored_payments(spark, data_dir), "FR-004")
+    return _history_rule(spark, data_dir, "FR-004")
 
 
 def rule_blacklist(spark: SparkSession, data_dir: str) -> DataFrame:
