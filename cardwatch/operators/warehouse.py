@@ -139,7 +139,15 @@ def dim_store(silver: DataFrame) -> DataFrame:
             .select("store_id", "l.latitude", "l.longitude"))
 
 
-def date_dimension(spark, start: str = "2025-01-01", end: str = "2027-12-31") -> DataFrame:
+def calendar_of(dates: DataFrame, column: str) -> DataFrame:
+    """The date dimension over all years from the first to the last date of ``column``; empty without dates."""
+    first, last = dates.agg(F.min(column), F.max(column)).first()
+    if first is None:
+        return date_dimension(dates.sparkSession, "2000-01-01", "2000-01-01").limit(0)
+    return date_dimension(dates.sparkSession, f"{first.year:04d}-01-01", f"{last.year:04d}-12-31")
+
+
+def date_dimension(spark, start: str, end: str) -> DataFrame:
     """One row per calendar day in ``[start, end]``: key, weekday (Sunday = 0),
     day and month names, month, quarter, year and a weekend flag."""
     days = spark.range(1).select(F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date"))).alias("date"))

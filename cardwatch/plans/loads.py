@@ -17,8 +17,8 @@ from cardwatch.operators import alerts as alert_ops
 from cardwatch.operators import incremental, ingest, reference
 from cardwatch.operators import warehouse as wh
 from cardwatch.operators.joins import bounded_broadcast
-from cardwatch.functions.common import date_key
-from cardwatch.plans.warehouse import TABLES, Warehouse, built_warehouse, full_build, raw_bronze
+from cardwatch.functions.common import date_key, utc_date
+from cardwatch.plans.warehouse import TABLES, Warehouse, built_warehouse, full_build, raw_bronze, write_calendar
 from cardwatch.sources.sinks import append_missing, write_and_read
 from cardwatch.sources.tables import materialize, new_run_dir, read_table, use_utc
 
@@ -236,22 +236,25 @@ DEFAULT_BACKFILL_EARLIER_CUT = "2026-03-12 00:00:00"
 
 
 def backfill(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame, start: str, end: str) -> None:
-    """Rebuild facts, alert facts and hourly sales for event dates ``[start, end]``
-    from all of bronze; other date partitions are left as they are."""
-    spark = w.spark
+    """Rebuild every dated table for event dates ``[start, end]`` from all of bronze;
+    other date partitions are left as they are."""
     now = F.current_timestamp()
-    silver = wh.clean_transactions(bronze, bronze_alerts, now)
+    silver = materialize(wh.clean_transactions(bronze, bronze_alerts, now))
+    alerts = materialize(wh.clean_alerts(bronze_alerts))
     names = bronze.select("customer_name", F.get_json_object("raw_payload", "$.customer_id").alias("customer_id"))
-    dim_c = wh.dim_customer(wh.customer_stats(silver, names, now), now)
+    dim_c = materialize(wh.dim_customer(wh.customer_stats(silver, names, now), now))
     dim_s = wh.dim_store(silver)
-    keys = [int(d.strftime("%Y%m%d")) for d in _dates(spark, start, end)]
+    days = _dates(w.spark, start, end)
+    for name, rows, time in (("clean_transactions", silver, "transaction_at"), ("clean_alerts", alerts, "detected_at")):
+        w.replace_partitions(name, rows.withColumn("event_date", utc_date(time)).filter(F.col("event_date").isin(days)), days)
+    write_calendar(w)
+    keys = [int(d.strftime("%Y%m%d")) for d in days]
     in_range = F.col("date_key").isin(keys)
-    facts = wh.fact_transactions(silver, dim_c, dim_s, now).filter(in_range)
-    alert_facts = wh.fact_alerts(wh.clean_alerts(bronze_alerts), dim_c, now).filter(in_range)
-    w.replace_partitions("fact_transactions", facts, keys)
-    w.replace_partitions("fact_alerts", alert_facts, keys)
-    hourly = wh.hourly_sales(w.table("fact_transactions").filter(in_range), now)
-    w.replace_partitions("hourly_sales", hourly.withColumn("date_key", date_key("hour_timestamp")), keys)
+    w.replace_partitions("fact_transactions", wh.fact_transactions(silver, dim_c, dim_s, now).filter(in_range), keys)
+    w.replace_partitions("fact_alerts", wh.fact_alerts(alerts, dim_c, now).filter(in_range), keys)
+    facts, alert_facts = (w.table(name).filter(in_range) for name in ("fact_transactions", "fact_alerts"))
+    w.replace_partitions("hourly_sales", wh.hourly_sales(facts, now).withColumn("date_key", date_key("hour_timestamp")), keys)
+    w.replace_partitions("daily_fraud", wh.daily_fraud(facts, alert_facts, now), keys)
 
 
 def _dates(spark: SparkSession, start: str, end: str):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.functions.common import utc_date
 from cardwatch.operators import alerts as alert_ops
 from cardwatch.operators import ingest, reports
 from cardwatch.operators import warehouse as wh
@@ -133,10 +134,7 @@ def top_alerted_customers(spark: SparkSession, data_dir: str, as_of: str = DEFAU
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Calendar dimension covering the whole years of the payments' event dates."""
-    use_utc(spark)
-    span = ingest.payments(read_table(spark, data_dir, "payment_messages")).agg(
-        F.min("event_ts").alias("lo"), F.max("event_ts").alias("hi")).first()
-    if span["lo"] is None:
-        return wh.date_dimension(spark, "2000-01-01", "1999-12-31")
-    return wh.date_dimension(spark, f"{span['lo'].year}-01-01", f"{span['hi'].year}-12-31")
+    """Calendar dimension covering the whole years of all payments and alerts."""
+    times = silver(spark, data_dir).select(utc_date("transaction_at").alias("day")).union(
+        clean_alerts(spark, data_dir).select(utc_date("detected_at")))
+    return wh.calendar_of(times, "day")

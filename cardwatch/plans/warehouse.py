@@ -15,6 +15,10 @@ identical results:
 
 Staged results are checkpointed before they overwrite the table they were read
 from, which also cuts the lineage of the long incremental plan.
+
+The mark is emptied before the first table changes and set after the last one.  A run
+that finds it empty follows one that was interrupted, when tables may be of different
+loads or half written, so it builds everything anew from bronze.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from __future__ import annotations
 import datetime as _dt
 import json
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -76,11 +81,15 @@ class Warehouse:
         return StructType.fromJson(json.loads(rows[0]["schema_json"])) if rows else None
 
     def read(self, name: str) -> DataFrame | None:
-        """The stored table (partition columns last); an empty table is returned
-        with its recorded schema, a table never written as None."""
-        df = read_if_exists(self.spark, self.path(name))
-        if df is not None:
-            return df
+        """The stored table (partition columns last); a table without files is returned
+        empty with its recorded schema, a table without a folder as None."""
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         schema = self._schema_of(name)
         return self.spark.createDataFrame([], schema) if schema is not None else None
 
@@ -90,6 +99,14 @@ class Warehouse:
             raise FileNotFoundError(self.path(name))
         return df
 
+    def mark(self) -> _dt.datetime | None:
+        """The greatest ``ingested_at`` in all tables; None before the first run and after an interrupted one."""
+        stored = self.read("_mark")
+        return stored.agg(F.max("mark")).first()[0] if stored is not None else None
+
+    def set_mark(self, mark: _dt.datetime | None) -> None:
+        self.spark.createDataFrame([(mark,)], "mark timestamp").write.mode("overwrite").parquet(self.path("_mark"))
+
     def record_schema(self, name: str, df: DataFrame) -> None:
         part = PARTITION.get(name)
         fields = [f for f in df.schema.fields if f.name != part] + ([df.schema[part]] if part else [])
@@ -133,18 +150,18 @@ class Warehouse:
 
     def replace_partitions(self, name: str, new_rows: DataFrame, touched: list) -> None:
         """Replace the partitions listed in ``touched`` by ``new_rows`` (which holds
-        their complete new content); touched partitions left without rows are
+        their complete new content); stored partitions left without rows are
         overwritten empty."""
         part = PARTITION[name]
         staged = materialize(new_rows)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(name)))
         present = {r[0] for r in staged.select(part).distinct().collect()}
+        stored = {r[0] for r in self.raw(name).filter(F.col(part).isin(touched)).select(part).distinct().collect()}
         empty_schema = staged.drop(part).schema
-        for value in touched:
-            if value not in present:
-                (self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
-                 .parquet(f"{self.path(name)}/{part}={value}"))
+        for value in stored - present:
+            (self.spark.createDataFrame([], empty_schema).write.mode("overwrite")
+             .parquet(f"{self.path(name)}/{part}={value}"))
 
     def replace_keys(self, name: str, recomputed: DataFrame, touched_keys: DataFrame, key: str) -> None:
         """Unpartitioned upsert: drop touched keys, add their recomputed rows."""
@@ -165,8 +182,13 @@ def _bronze_txn_ids(bronze: DataFrame) -> DataFrame:
     return bronze.select(F.get_json_object("raw_payload", "$.transaction_id").alias("transaction_id"))
 
 
-def full_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
-               date_range: tuple[str, str] = ("2025-01-01", "2027-12-31")) -> None:
+def write_calendar(w: Warehouse) -> None:
+    """Store the whole years of all payments and alerts, so that every fact has its date."""
+    dates = w.raw("clean_transactions").select("event_date").union(w.raw("clean_alerts").select("event_date"))
+    w.write_full("dim_date", wh.calendar_of(dates, "event_date"))
+
+
+def full_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame) -> None:
     now = F.current_timestamp()
     silver = wh.clean_transactions(bronze, bronze_alerts, now)
     w.write_full("clean_transactions", _silver_with_partition(silver))
@@ -177,7 +199,7 @@ def full_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     w.write_full("customer_stats", stats)
     w.write_full("dim_customer", wh.dim_customer(w.table("customer_stats"), now))
     w.write_full("dim_store", wh.dim_store(silver))
-    w.write_full("dim_date", wh.date_dimension(w.spark, *date_range))
+    write_calendar(w)
     w.write_full("fact_transactions", wh.fact_transactions(silver, w.table("dim_customer"), w.table("dim_store"), now))
     w.write_full("fact_alerts", wh.fact_alerts(w.table("clean_alerts"), w.table("dim_customer"), now))
     facts = w.table("fact_transactions")
@@ -235,6 +257,7 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
     wh.dim_customer(w.table("customer_stats"), now).write.mode("overwrite").parquet(w.path("dim_customer"))
     w.replace_keys("dim_store", wh.dim_store(silver.join(touched_stores, "store_id", "left_semi")), touched_stores,
                    "store_id")
+    write_calendar(w)
     dim_c = w.table("dim_customer")
     dim_s = w.table("dim_store")
 
@@ -273,27 +296,25 @@ def incremental_build(w: Warehouse, bronze: DataFrame, bronze_alerts: DataFrame,
         df.unpersist()
 
 
-def refresh(spark: SparkSession, bronze: DataFrame, bronze_alerts: DataFrame, root: str,
-            date_range: tuple[str, str] = ("2025-01-01", "2027-12-31")) -> DataFrame:
+def refresh(spark: SparkSession, bronze: DataFrame, bronze_alerts: DataFrame, root: str) -> DataFrame:
     """Refresh the warehouse under ``root`` from the bronze tables; returns row counts.
 
     The mark is the greatest bronze ``ingested_at`` already processed, stored in
-    ``<root>/_mark``; the first run (no mark) builds everything.
+    ``<root>/_mark``.  Without one, everything is built.
     """
     use_utc(spark)
     w = Warehouse(spark, root)
-    mark_df = w.read("_mark")
+    mark = w.mark()
     new_mark = (bronze.select("ingested_at").unionByName(bronze_alerts.select("ingested_at"))
                 .agg(F.max("ingested_at").alias("m")).collect()[0]["m"])
-    if mark_df is None:
-        full_build(w, bronze, bronze_alerts, date_range)
-    else:
-        mark = mark_df.agg(F.max("mark")).collect()[0][0]
-        if new_mark is not None and (mark is None or new_mark > mark):
-            incremental_build(w, bronze, bronze_alerts, mark or _dt.datetime(1970, 1, 1))
-    w.save_schemas()
-    if new_mark is not None:
-        spark.createDataFrame([(new_mark,)], "mark timestamp").write.mode("overwrite").parquet(w.path("_mark"))
+    if mark is None or (new_mark is not None and new_mark > mark):
+        w.set_mark(None)
+        if mark is None:
+            full_build(w, bronze, bronze_alerts)
+        else:
+            incremental_build(w, bronze, bronze_alerts, mark)
+        w.save_schemas()
+        w.set_mark(new_mark)
     return layer_counts_of(w, TABLES)
 
 

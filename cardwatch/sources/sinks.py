@@ -7,6 +7,7 @@ the lineage of long plans.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +27,12 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by:
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path``, or None when nothing has been written there yet."""
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_missing(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:

@@ -19,12 +19,12 @@ def last(rows):
 
 
 def test_running_stats_of_five_amounts(spark):
-    amounts = ["100", "150", "200", "120", "180", "1"]
+    amounts = ["40", "70", "130", "90", "20", "1"]
     rows = score(spark, [payment(i, i * 3600, a) for i, a in enumerate(amounts)])
     r = last(rows)
     assert r.amount_count == 5
-    assert r.amount_mean == pytest.approx(150.0)
-    assert r.amount_sd == pytest.approx(41.231, abs=1e-3)
+    assert r.amount_mean == pytest.approx(70.0)
+    assert r.amount_sd == pytest.approx(43.012, abs=1e-3)
 
 
 @pytest.mark.parametrize("bucket,method", [(600, "ghost"), (3600, "ghost"), (60, "probe"), (1, "probe"),

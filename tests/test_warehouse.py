@@ -71,6 +71,58 @@ def test_late_alert_restages_its_transaction(spark, scratch):
     assert not silver["t0000"].is_fraud
 
 
+def _bronze(spark, payloads, stamp):
+    from cardwatch.operators import alerts as alert_ops
+    from cardwatch.operators import ingest
+
+    from .helpers import messages
+
+    stamp = F.lit(stamp).cast("timestamp")
+    return (ingest.bronze_rows(messages(spark, payloads), stamp),
+            alert_ops.bronze_alert_rows(messages(spark, [], topic="alerts"), stamp))
+
+
+def test_interrupted_refresh_can_be_repeated(spark, scratch, monkeypatch):
+    from .helpers import payment
+
+    first = [payment(0, 0), payment(1, 60, customer="C2"), payment(2, 90, customer="C2")]
+    years_later = payment(3, 4 * 366 * 86400, customer="C2")
+    old, alerts = _bronze(spark, first, "2026-03-02 12:00:00")
+    refresh(spark, old, alerts, f"{scratch}/gold")
+    new = old.union(_bronze(spark, [years_later], "2026-03-02 13:00:00")[0])
+
+    def cut_short(self, name, *_):
+        self.spark.createDataFrame([], self.raw(name).schema).write.mode("overwrite").parquet(self.path(name))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "replace_keys", cut_short)
+        with pytest.raises(RuntimeError, match="stopped"):
+            refresh(spark, new, alerts, f"{scratch}/gold")
+    refresh(spark, new, alerts, f"{scratch}/gold")
+    refresh(spark, new, alerts, f"{scratch}/anew")
+    again, anew = Warehouse(spark, f"{scratch}/gold"), Warehouse(spark, f"{scratch}/anew")
+    for name in TABLES:
+        assert snapshot(again, name) == snapshot(anew, name), name
+    assert anew.table("customer_stats").count() == 2
+    assert anew.table("fact_transactions").join(anew.table("dim_date"), "date_key").count() == 4
+
+
+def test_backfill_rebuilds_every_dated_table(spark, scratch):
+    from cardwatch.plans.loads import backfill
+    from cardwatch.plans.warehouse import full_build
+
+    from .helpers import payment
+
+    pays = [payment(0, 0), payment(1, 60), payment(2, 3 * 86400)]
+    w = Warehouse(spark, f"{scratch}/gold")
+    full_build(w, *_bronze(spark, pays[:1], "2026-03-02 12:00:00"))
+    backfill(w, *_bronze(spark, pays, "2026-03-02 13:00:00"), "2026-03-01", "2026-03-03")
+    assert sorted(r.transaction_id for r in w.table("clean_transactions").collect()) == ["t0000", "t0001"]
+    assert [(r.date_key, r.total_txns) for r in w.table("daily_fraud").collect()] == [(20260302, 2)]
+    assert os.listdir(w.path("fact_transactions")).count("date_key=20260303") == 0
+
+
 def test_daily_fraud_and_hourly_sales_definitions(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     _, facts, alert_facts = marts._facts(spark, folder)
