@@ -60,9 +60,18 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, work: Workspace | N
     if work is None:
         with Workspace(docs.sparkSession, "near-duplicates") as work:
             return work.keep(near_duplicates(docs, percent, work))
-    docs = docs.select("doc_id", "text")
-    sets = work.save(docs.select("doc_id", _features(common_shingles(docs), percent)("text").alias("f"))
-                     .select("doc_id", "f.*"))
+    sets, classes = _classes(docs.select("doc_id", "text"), percent, work)
+    names = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    named = classes.join(names, "root").select("node", "component_id")
+    return sets.select("doc_id", "node", F.col("n").cast("bigint").alias("n_shingles")).join(
+        named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def _classes(docs: DataFrame, percent: int, work: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The set of each row of ``docs``, with all columns but the text, and the class (root) of each set (node)."""
+    others = [c for c in docs.columns if c != "text"]
+    sets = work.save(docs.select(*others, _features(common_shingles(docs), percent)("text").alias("f"))
+                     .select(*others, "f.*"))
     nodes = work.save(sets.where("n > 0").groupBy("node", "n").agg(
         F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits")))
     lists = work.save(
@@ -78,25 +87,28 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, work: Workspace | N
     rest = _crossing(lists, connected_components(links, work), nodes, percent, work)
     links = links.union(_verified(rest, nodes, docs, percent, work))
 
-    classes = (nodes.select("node", "doc_id").join(connected_components(links, work), "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
-    names = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = classes.join(names, "root").select("node", "component_id")
-    return sets.select("doc_id", "node", F.col("n").cast("bigint").alias("n_shingles")).join(
-        named, "node", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return sets, (nodes.select("node", "doc_id").join(connected_components(links, work), "node", "left")
+                  .withColumn("root", F.coalesce("root", "node")))
 
 
 def one_per_class(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of each class: the one with the smallest ``doc_id``.
+    """``docs`` with one row of each class: one with the smallest ``doc_id``.
 
-    Of rows that share this ``doc_id`` one stays.  Rows without ``doc_id`` stay.
+    Rows are told apart by ``doc_id`` and text, so different texts under one ``doc_id`` stay
+    unless they are near duplicates.  A text without words is a class of its own under each
+    ``doc_id``.  Rows without ``doc_id`` stay.
     """
-    classes = near_duplicates(docs, percent).groupBy("doc_id").agg(
-        F.min("component_id").alias("_class"), F.count("*").alias("_rows"))
-    chosen = classes.where("_class = doc_id")
-    once = docs.join(chosen.where("_rows = 1").select("doc_id"), "doc_id", "left_semi")
-    again = docs.join(chosen.where("_rows > 1").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).unionByName(docs.where("doc_id is null")).select(docs.columns)
+    marked = docs.withColumn("_mark", F.xxhash64("text"))
+    with Workspace(docs.sparkSession, "one-per-class") as work:
+        sets, classes = _classes(marked.where("doc_id is not null").select("doc_id", "text", "_mark"), percent, work)
+        rows = sets.groupBy("doc_id", "_mark", "node", "n").agg(F.count("*").alias("_rows"))
+        first = (rows.where("n > 0").join(classes.select("node", "root"), "node").groupBy("root")
+                 .agg(F.min(F.struct("doc_id", "_mark", "_rows")).alias("row")).select("row.*"))
+        chosen = work.keep(first.union(rows.where("n = 0").select("doc_id", "_mark", "_rows")))
+    keys = ["doc_id", "_mark"]
+    once = marked.join(chosen.where("_rows = 1").select(keys), keys, "left_semi")
+    again = marked.join(chosen.where("_rows > 1").select(keys), keys, "left_semi").dropDuplicates(keys)
+    return once.unionByName(again).unionByName(marked.where("doc_id is null")).select(docs.columns)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
