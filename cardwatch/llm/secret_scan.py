@@ -1,6 +1,7 @@
 """Secrets in text: long strings that a random forest, trained on labelled findings, believes.
 
-Any run of 16 or more letters, digits and ``+/_=-`` with a digit in it is a candidate.
+Any run of 16 or more letters, digits and ``+/_-`` with a digit in it is a candidate, with
+the ``=`` that pad its end.  In ``NAME=value`` the name is one of the words before the value.
 Most are harmless: hashes, numbers, names.  The forest judges each by its length, its
 characters and how often their kind changes, how much of it reads like words, the file's
 path and the words before it.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cardwatch.sources.tables import bound_batches, read_table
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 SECRET_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|access.?key|private|auth|bearer|credential", re.I)
 HARMLESS_WORDS = re.compile(r"sha\d*|md5|commit|checksum|digest|hash|uuid|isbn|serial|order|card|account|file|version|etag", re.I)
 EXAMPLE_PATH = re.compile(r"test|example|sample|fixture|docs?/", re.I)
@@ -60,9 +61,11 @@ def labelled_findings() -> list[tuple[int, list[float]]]:
     The strings are made up, from digests of a counter, and set in typical surroundings.
     """
     secret = ['token = "{hex40}"', "api_key: {mixed32}", "password={mixed20}", 'secret "{hex32}"', "Authorization: Bearer {mixed40}",
-              "aws access key {upper20}", "private_key={mixed64}", "TOKEN = \"{HEX40}\"", "credentials {mixed24}", "auth {hex64}"]
+              "aws access key {upper20}", "private_key={mixed64}", "TOKEN = \"{HEX40}\"", "credentials {mixed24}", "auth {hex64}",
+              "token={hex40}"]
     harmless = ["commit {hex40}", "sha256 {hex64}", "card {digits16}", "the {digits16} of", "order {digits20}", "md5 {hex32}",
-                "see {words}-2024", "file {words}_01", "checksum {mixed44}", "the {digits18}", "and {words}/{words}/v2", "uuid {hex32}"]
+                "see {words}-2024", "file {words}_01", "checksum {mixed44}", "the {digits18}", "and {words}/{words}/v2", "uuid {hex32}",
+                "commit={hex40}"]
     rows = []
     for k in range(12):
         seed = hashlib.sha512(str(k).encode()).hexdigest()
