@@ -1,8 +1,8 @@
 """Secrets in text: long strings that a random forest, trained on labelled findings, believes.
 
-Any run of 16 or more letters, digits and ``+/_-`` with a digit in it is a candidate, with
-the ``=`` that pad its end.  In ``NAME=value`` the name is one of the words before the value.
-Most are harmless: hashes, numbers, names.  The forest judges each by its length, its
+Any run of 16 or more letters, digits and ``+/_-`` is a candidate, with the ``=``
+that pad its end.  In ``NAME=value`` the name is one of the words before the value.
+Most are harmless: hashes, numbers, names, long words.  The forest judges each by its length, its
 characters and how often their kind changes, how much of it reads like words, the file's
 path and the words before it.
 
@@ -52,7 +52,7 @@ def measures(found: str, before: str, path: str) -> list[float]:
 def candidates(text: str, path: str) -> list[dict]:
     """Start, end and measures of each candidate; positions are code points."""
     return [{"start": m.start(), "end": m.end(), "measures": measures(m[0], text[max(0, m.start() - 30):m.start()], path)}
-            for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m[0]))]
+            for m in CANDIDATE.finditer(text)]
 
 
 def labelled_findings() -> list[tuple[int, list[float]]]:
@@ -62,10 +62,12 @@ def labelled_findings() -> list[tuple[int, list[float]]]:
     """
     secret = ['token = "{hex40}"', "api_key: {mixed32}", "password={mixed20}", 'secret "{hex32}"', "Authorization: Bearer {mixed40}",
               "aws access key {upper20}", "private_key={mixed64}", "TOKEN = \"{HEX40}\"", "credentials {mixed24}", "auth {hex64}",
-              "token={hex40}"]
+              "token={hex40}", "aws access key {akia}", "aws_access_key_id={akia}", "password={letters20}", 'secret = "{letters32}"',
+              "api_key: {letters40}", "auth {LETTERS24}"]
     harmless = ["commit {hex40}", "sha256 {hex64}", "card {digits16}", "the {digits16} of", "order {digits20}", "md5 {hex32}",
                 "see {words}-2024", "file {words}_01", "checksum {mixed44}", "the {digits18}", "and {words}/{words}/v2", "uuid {hex32}",
-                "commit={hex40}"]
+                "commit={hex40}", "the {joined} of", "import {snake}", "password = {snake}", "token={joined}", "export {SNAKE}=1",
+                "secret: {words}", "private {Camel}", "checksum {letters32}", "hash={letters40}"]
     rows = []
     for k in range(12):
         seed = hashlib.sha512(str(k).encode()).hexdigest()
@@ -74,7 +76,11 @@ def labelled_findings() -> list[tuple[int, list[float]]]:
         words = ["customer", "training", "document", "reference", "interest", "nation", "section", "other"]
         parts = {f"hex{n}": seed[:n] for n in (32, 40, 64)} | {f"mixed{n}": mixed[:n] for n in (20, 24, 32, 40, 44, 64)}
         parts |= {f"digits{n}": digits[:n] for n in (16, 18, 20)} | {"HEX40": seed[:40].upper(), "upper20": seed[:20].upper()}
-        parts["words"] = "-".join(words[(k + i) % 8] for i in range(3))
+        letters = "".join(chr((65, 97)[int(seed[i], 16) % 2] + int(seed[i:i + 3], 16) % 26) for i in range(0, 120, 3))
+        parts |= {f"letters{n}": letters[:n] for n in (20, 32, 40)} | {"LETTERS24": letters[:24].upper(), "akia": "AKIA" + letters[-16:].upper()}
+        three = [words[(k + i) % 8] for i in range(3)]
+        parts |= {"words": "-".join(three), "joined": "".join(three), "snake": "_".join(three), "SNAKE": "_".join(three).upper(),
+                  "Camel": "".join(map(str.capitalize, three))}
         path = ("src/app.py", "docs/guide.md", "")[k % 3]
         rows += [(label, c["measures"]) for label, texts in ((1, secret), (0, harmless)) for t in texts
                  for c in candidates(t.format(**parts), path)]
