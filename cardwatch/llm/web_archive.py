@@ -27,7 +27,9 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from cardwatch.sources.tables import Workspace, new_run_dir, read_table
 
 REVISIT_FROM = 100
 FILE_BYTES = 1 << 29
@@ -178,3 +180,16 @@ def _records(path: str) -> Iterator[dict]:
 def _batch(records: list[dict]) -> pa.RecordBatch:
     kinds = {"payload_bytes": pa.int64(), "payload": pa.binary()}
     return pa.record_batch([pa.array([r.get(f) for r in records], kinds.get(f, pa.string())) for f in FIELDS], FIELDS)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to archives and read the archives back."""
+    with Workspace(spark, "archived-pages") as work:
+        folder = new_run_dir(spark, "archives")
+        files = work.save(write_archives(read_table(spark, data_dir, "pages"), folder))
+        records = read_archives(files, payloads=False)
+        number = lambda c: F.regexp_extract(c, r"(-?\d+)>$", 1).try_cast("bigint")
+        return work.keep(records.select(
+            number("record_id").alias("page_id"), "payload_bytes",
+            F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"),
+            F.col("type").alias("record_type"), number("refers_to").alias("refers_to"), "error"))
