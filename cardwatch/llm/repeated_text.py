@@ -27,7 +27,9 @@ and a null ``doc_id`` counts as the largest.  Other columns are ignored.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -65,17 +67,27 @@ def without_repeats(docs: DataFrame, texts: bool = True) -> DataFrame:
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    with Workspace(spark, "repeated-text") as work:
-        blocks = work.save(docs.select("doc_id", "text").mapInArrow(_packed, BLOCKS))
+    with Workspace(spark, "repeated-text") as work, _placed(docs.select("doc_id", "text").mapInArrow(_packed, BLOCKS), parts) as blocks:
         prints = blocks.mapInArrow(_fingerprints(parts), "part int, block bigint, prints binary")
         again = prints.groupBy("part").applyInArrow(_found_twice, "part int, block bigint, prints binary")
-        runs = work.save(blocks.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(_runs(parts), RUNS))
-        hits = runs.where("part >= 0").groupBy("part").applyInArrow(_merged, "block bigint, starts binary, hits binary")
-        hits = hits.union(runs.where("part < 0").select("block", "starts", "hits"))
+        runs = blocks.groupBy("block").cogroup(again.groupBy("block")).applyInArrow(_runs(parts), RUNS)
+        hits = runs.groupBy("part").applyInArrow(_merged, "block bigint, starts binary, hits binary")
         found = blocks.groupBy("block").cogroup(hits.groupBy("block")).applyInArrow(_cut(texts), RESULT)
         return work.keep(found if texts else found.drop("kept"))
 
 
+@contextmanager
+def _placed(blocks: DataFrame, parts: int) -> Iterator[DataFrame]:
+    """``blocks`` as a table in buckets, so that what is found for a block comes to its texts and not they to it."""
+    spark, name = blocks.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
+    with Workspace(spark, "text-blocks") as work:
+        blocks.write.bucketBy(parts, "block").option("path", work.folder()).saveAsTable(name)
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
+
+
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (doc_id, text) as blocks of about BLOCK bytes."""
     number = TaskContext.get().partitionId() << 33
@@ -188,9 +200,14 @@ def _fingerprints(parts: int):
 def _found_twice(table: pa.Table) -> pa.Table:
     """The fingerprints of each block that two documents or more have."""
     prints = [np.frombuffer(x, np.uint32) for x in table.column("prints").to_pylist()]
-    values, counts = np.unique(np.concatenate(prints), return_counts=True)
-    values = values[counts > 1]
-    kept = [np.unique(x[np.isin(x, values)]).tobytes() for x in prints]
+    every = np.concatenate(prints)
+    order = np.argsort(every, kind="stable")
+    same = every[order[1:]] == every[order[:-1]]
+    twice = np.zeros(len(every), dtype=bool)
+    twice[order[1:]] |= same
+    twice[order[:-1]] |= same
+    cuts = np.cumsum([len(x) for x in prints])[:-1]
+    kept = [np.unique(x[own]).tobytes() for x, own in zip(prints, np.split(twice, cuts), strict=True)]
     return table.set_column(2, "prints", pa.array(kept, pa.binary()))
 
 
@@ -221,13 +238,14 @@ def _all_windows(many: np.ndarray) -> np.ndarray:
 
 
 def _runs(parts: int):
-    """Sorted, front-coded strings of a block for each part, and what the block settles itself (part -1)."""
+    """Sorted, front-coded strings of a block for each part; and in any part, hits that the block settles itself."""
     def runs(blocks: pa.Table, again: pa.Table) -> pa.Table:
         out = {name: [] for name in ("part", "block", "same", "chars", "docs", "starts", "hits")}
+        press = zstandard.ZstdCompressor()
 
         def give(part: int, number: int, **columns: np.ndarray) -> None:
             for name in out:
-                out[name].append(columns[name].tobytes() if name in columns else b"")
+                out[name].append(press.compress(columns[name].tobytes()) if name in columns else None)
             out["part"][-1], out["block"][-1] = part, number
 
         for row in _rows(blocks) if again.num_rows else ():
@@ -253,7 +271,7 @@ def _runs(parts: int):
             least = docs[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
             later = docs > least
             if later.any():
-                give(-1, block.number, starts=first[later].astype(np.uint32), hits=_all_windows(many[later]))
+                give(block.number % parts, block.number, starts=first[later].astype(np.uint32), hits=_all_windows(many[later]))
             first, docs, part, strings = (x[~later] for x in (first, docs, part, strings))
             cuts = np.flatnonzero(np.diff(part, prepend=-1))
             same = np.zeros(len(part), dtype=np.uint8)
@@ -281,19 +299,18 @@ def _decoded(same: np.ndarray, chars: np.ndarray) -> np.ndarray:
     return out
 
 
-def merge_runs(runs: list[list[list[int]]]) -> list[int]:
-    """From which run each string of the merged order comes; runs are sorted lists of equally long number lists.
+def merge_runs(runs: Iterable[Iterable[list[int]]]) -> list[int]:
+    """From which run each string of the merged order comes; runs give sorted, equally long lists of numbers.
 
     A loser tree in which every head knows how many numbers it shares with the string given
     out last.  The head that shares more is the smaller one; only heads that share equally many
     are compared, from there on.
     """
-    size = 1
-    while size < len(runs):
+    sources, size = [iter(run) for run in runs], 1
+    while size < len(sources):
         size *= 2
-    width = len(runs[0][0]) if runs else 0
-    sources = [iter(run) for run in runs]
-    heads = [next(s, None) for s in sources] + [None] * (size - len(runs))
+    heads = [next(s, None) for s in sources] + [None] * (size - len(sources))
+    width = max(len(head or ()) for head in heads)
     shared = [-1 if head is None else 0 for head in heads]
     losers = [0] * size
     out = []
@@ -339,22 +356,31 @@ def merge_runs(runs: list[list[list[int]]]) -> list[int]:
     return out
 
 
+def _listed(strings: np.ndarray) -> Iterator[list[int]]:
+    for at in range(0, len(strings), 1024):
+        yield from _words(strings[at:at + 1024]).tolist()
+
+
 def _merged(table: pa.Table) -> pa.Table:
     """The windows of each block's strings that also stand in a document with a smaller id."""
-    rows = list(_rows(table))
-    runs = [_decoded(np.frombuffer(r["same"], np.uint8), np.frombuffer(r["chars"], np.uint8)) for r in rows]
-    sizes = np.array([len(r) for r in runs])
-    source = np.array(merge_runs([_words(r).tolist() for r in runs]), dtype=np.int64)
+    unpack = zstandard.ZstdDecompressor()
+    numbers = lambda row, name, kind: np.frombuffer(unpack.decompress(row[name]), kind)
+    rows, found = [], []
+    for row in _rows(table):
+        if row["hits"]:
+            found.append((row["block"], unpack.decompress(row["starts"]), unpack.decompress(row["hits"])))
+        else:
+            rows.append(row)
+    runs = [_decoded(numbers(r, "same", np.uint8), numbers(r, "chars", np.uint8)) for r in rows]
+    source = np.array(merge_runs(map(_listed, runs)), dtype=np.int64)
     order = np.empty(len(source), dtype=np.int64)  # the k-th string from a run is the run's k-th string
     order[np.argsort(source, kind="stable")] = np.arange(len(source))
-    strings = np.concatenate(runs)[order]
-    docs = np.concatenate([np.frombuffer(r["docs"], np.int64) for r in rows])[order]
     hits = np.empty(len(order), dtype=np.uint32)
-    hits[order] = _hits(strings, docs)
-    starts = np.concatenate([np.frombuffer(r["starts"], np.uint32) for r in rows])
-    cuts = np.cumsum(sizes)[:-1]
-    found = [(r["block"], s[h > 0].tobytes(), h[h > 0].tobytes())
-             for r, s, h in zip(rows, np.split(starts, cuts), np.split(hits, cuts), strict=True) if h.any()]
+    if rows:
+        docs = np.concatenate([numbers(r, "docs", np.int64) for r in rows])
+        hits[order] = _hits(np.concatenate(runs)[order], docs[order])
+    for row, own in zip(rows, np.split(hits, np.cumsum([len(r) for r in runs])[:-1]), strict=False):
+        found.append((row["block"], numbers(row, "starts", np.uint32)[own > 0].tobytes(), own[own > 0].tobytes()))
     return pa.table({"block": pa.array([x[0] for x in found], pa.int64()),
                      "starts": pa.array([x[1] for x in found], pa.binary()),
                      "hits": pa.array([x[2] for x in found], pa.binary())})
