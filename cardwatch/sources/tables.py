@@ -125,10 +125,14 @@ class Workspace:
             path = self.spark._jvm.org.apache.hadoop.fs.Path(self.root)
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
+    def folder(self) -> str:
+        """A new folder for a table that lives until the block ends."""
+        self.saved += 1
+        return f"{self.root}/{self.saved}"
+
     def save(self, df: DataFrame) -> DataFrame:
         """Write ``df`` and return it read back; it lives until the block ends."""
-        self.saved += 1
-        return written(df, f"{self.root}/{self.saved}")
+        return written(df, self.folder())
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Write ``df`` to a folder of its own that outlives the block."""
