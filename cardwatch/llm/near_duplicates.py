@@ -14,11 +14,12 @@ The join uses relations between sets to skip work:
   comparison inside the resulting class: a member's class follows from the answers
   already found for the set it resembles.
 * What remains of a list is cut by position into blocks of bounded length.  A pair of
-  blocks is skipped when their set sizes cannot match or when they hold one class; the
-  others are compared in arrays with a bit-map bound, and only pairs that pass it are
-  counted exactly.
-* Two sets that share several lists are left to one of these, known from the first
-  elements of both prefixes.
+  blocks is skipped when their set sizes cannot match or when they hold one class.  Of the
+  others, sets whose size and place of the shared element leave no partner are dropped; the
+  rest is compared in arrays with a bit-map bound, and only pairs that pass it are counted
+  exactly.
+* Two sets that share several lists are left to the list of the first element they share,
+  if the first elements of both prefixes tell it.
 
 Elements and sets are known by 64-bit hashes: among a billion distinct texts, the
 chance that any two are taken for one is about 3 %.
@@ -75,10 +76,11 @@ def _classes(docs: DataFrame, percent: int, work: Workspace) -> tuple[DataFrame,
     nodes = work.save(sets.where("n > 0").groupBy("node", "n").agg(
         F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"), F.first("bits").alias("bits")))
     lists = work.save(
-        nodes.select(F.explode("prefix").alias("token"), "node", "n")
+        nodes.select("node", "n", F.posexplode("prefix").alias("at", "token"))
+        .select("token", "node", "n", (F.col("n") - F.col("at")).alias("rest"))
         .repartition("token")
         .sortWithinPartitions("token", F.floor(F.log("n") * 16), F.xxhash64("token", "node"))
-        .mapInArrow(_shared, "token bigint, node bigint, n int, place bigint, before bigint, before_n int"))
+        .mapInArrow(_shared, "token bigint, node bigint, n int, rest int, place bigint, before bigint, before_n int"))
 
     neighbours = lists.where(
         f"place > 0 and 100L * least(before_n, n) >= {percent}L * greatest(before_n, n)").select(
@@ -225,34 +227,34 @@ def _features(common: tuple[np.ndarray, np.ndarray], percent: int):
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (token, node, n) sorted by token, those whose token has several rows.
+    """Of rows (token, node, n, rest) sorted by token, those whose token has several rows.
 
     Adds the place in the token's list and the set before it there.  Only the last row is
     carried from one batch to the next.
     """
-    last = None  # token, node, n, place, whether it was given out
+    last = None  # token, node, n, rest, place, whether it was given out
     for batch in batches:
         if not batch.num_rows:
             continue
-        token, node, n = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(3))
+        token, node, n, rest = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(4))
         if last:
-            token, node, n = (np.concatenate([[x], y]).astype(y.dtype)
-                              for x, y in zip(last[:3], (token, node, n), strict=True))
+            token, node, n, rest = (np.concatenate([[x], y]).astype(y.dtype)
+                                    for x, y in zip(last[:4], (token, node, n, rest), strict=True))
         fresh = np.concatenate([[True], token[1:] != token[:-1]])
         head = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
         place = np.arange(len(token)) - head
         if last:
-            place += (head == 0) * last[3]
+            place += (head == 0) * last[4]
         several = place > 0
         several[:-1] |= ~fresh[1:]
         given = bool(several[-1])
-        if last and last[4]:
+        if last and last[5]:
             several[0] = False
-        last = token[-1], node[-1], n[-1], place[-1], given
+        last = token[-1], node[-1], n[-1], rest[-1], place[-1], given
         # A first row's neighbour is never used: its place is 0, or it was given out before.
-        out = [token, node, n, place, np.roll(node, 1), np.roll(n, 1)]
+        out = [token, node, n, rest, place, np.roll(node, 1), np.roll(n, 1)]
         yield pa.record_batch([pa.array(x[several]) for x in out],
-                              ["token", "node", "n", "place", "before", "before_n"])
+                              ["token", "node", "n", "rest", "place", "before", "before_n"])
 
 
 def _reachable(n_a: np.ndarray, n_b: np.ndarray, differ: np.ndarray, percent: int) -> np.ndarray:
@@ -285,15 +287,14 @@ def _heads(prefixes: pa.ChunkedArray) -> np.ndarray:
 def _answers(token: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether the list of ``token`` answers for the pair with these heads.
 
-    It is the list of the smallest element in both heads; without one, every list answers.
+    It is the list of the first element that both heads hold; without one, every list answers.
     """
     out = np.empty(len(token), dtype=bool)
-    none = np.iinfo(np.int64).max
     for at in range(0, len(token), 1 << 14):
         k = slice(at, at + (1 << 14))
         common = (a[k][:, :, None] == b[k][:, None, :]).any(axis=2) & (a[k] != 0)
-        least = np.where(common, a[k], none).min(axis=1)
-        out[k] = (least == token[k]) | ~common.any(axis=1)
+        first = np.take_along_axis(a[k], common.argmax(axis=1)[:, None], axis=1)[:, 0]
+        out[k] = (first == token[k]) | ~common.any(axis=1)
     return out
 
 
@@ -342,9 +343,9 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, percent: int,
 def _crossing(lists: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int, work: Workspace) -> DataFrame:
     """Possible pairs (a, b) of one list but of different classes, from lists of three sets or more."""
     longer = lists.where("place = 2").select("token")
-    members = (lists.join(longer, "token", "left_semi").select("token", "node", "n", "place")
+    members = (lists.join(longer, "token", "left_semi").select("token", "node", "n", "rest", "place")
                .join(roots, "node", "left")
-               .select("token", "node", "n", F.coalesce("root", "node").alias("root"),
+               .select("token", "node", "n", "rest", F.coalesce("root", "node").alias("root"),
                        F.expr(f"place div {BLOCK}").alias("block")))
     members = work.save(members)
     blocks = members.groupBy("token", "block").agg(
@@ -354,33 +355,54 @@ def _crossing(lists: DataFrame, roots: DataFrame, nodes: DataFrame, percent: int
         f"x.token = y.token and x.block <= y.block and 100L * x.high >= {percent} * y.low "
         "and not (x.root = x.last and y.root = y.last and x.root = y.root)")).selectExpr(
         "x.token", "x.block as i", "y.block as j")
-    rows = (members.join(meet, "token").where("block = i or block = j")
-            .join(nodes.select("node", "bits", F.slice("prefix", 1, HEAD).alias("head")), "node")
-            .select("token", "i", "j", "block", "node", "n", "root", "bits", "head")
-            .repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "n"))
+    in_order = lambda rows: rows.repartition("token", "i", "j").sortWithinPartitions("token", "i", "j", "n")
+
+    def partnered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows with at least one other that size, place and class do not rule out."""
+        for table in _whole_groups(batches, ["token", "i", "j"]):
+            kept = np.zeros(table.num_rows, dtype=bool)
+            for x, step in _open_pairs(table, percent):
+                kept[x] = kept[x + step] = True
+            yield from table.filter(pa.array(kept)).to_batches()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches, ["token", "i", "j"]):
-            token, i, j, block, node, n, root = (
-                table.column(c).to_numpy() for c in ("token", "i", "j", "block", "node", "n", "root"))
+            token, node, n = (table.column(c).to_numpy() for c in ("token", "node", "n"))
             maps, heads = _by_width(table.column("bits")), _heads(table.column("head"))
-            ends = np.concatenate([np.flatnonzero(_changes(table, ["token", "i", "j"])) + 1, [len(n)]])
-            end = ends[np.searchsorted(ends, np.arange(len(n)), "right")]
-            # Compare every row with the next in its group, then with the one after, and so on,
-            # until the group ends or the sets, which are in order of size, become too large.
-            a, step = np.arange(len(n)), 1
-            while len(a := a[a + step < end[a]]):
-                a = a[percent * n[a + step].astype(np.int64) <= 100 * n[a].astype(np.int64)]
-                x = a[(root[a] != root[a + step]) & ((i[a] == j[a]) | (block[a] != block[a + step]))]
+            for x, step in _open_pairs(table, percent):
                 x = x[_reachable(n[x], n[x + step], _differ(maps, x, x + step), percent)]
                 x = x[_answers(token[x], heads[x], heads[x + step])]
                 if len(x):
                     yield pa.record_batch({"a": np.minimum(node[x], node[x + step]), "b": np.maximum(node[x], node[x + step])})
-                step += 1
 
+    rows = members.withColumn("i", F.col("block")).join(
+        meet.where("i = j").select("token", "i", "j"), ["token", "i"]).select(*(columns := [*members.columns, "i", "j"]))
+    across = members.join(meet.where("i < j"), "token").where("block = i or block = j").select(*columns)
+    rows = in_order(rows.union(across)).mapInArrow(
+        partnered, "token bigint, node bigint, n int, rest int, root bigint, block bigint, i bigint, j bigint")
+    rows = in_order(rows.join(nodes.select("node", "bits", F.slice("prefix", 1, HEAD).alias("head")), "node"))
     return rows.mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
+def _open_pairs(table: pa.Table, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Pairs (row, row + step) of one group that may link: of other classes, and large enough from the shared element on.
+
+    An element that two sets share first leaves them no more in common than either has from there on.
+    """
+    i, j, block, n, root, rest = (table.column(c).to_numpy() for c in ("i", "j", "block", "n", "root", "rest"))
+    ends = np.concatenate([np.flatnonzero(_changes(table, ["token", "i", "j"])) + 1, [len(n)]])
+    end = ends[np.searchsorted(ends, np.arange(len(n)), "right")]
+    # Compare every row with the next in its group, then with the one after, and so on,
+    # until the group ends or the sets, which are in order of size, become too large.
+    a, step = np.arange(len(n)), 1
+    while len(a := a[a + step < end[a]]):
+        a = a[percent * n[a + step].astype(np.int64) <= 100 * n[a].astype(np.int64)]
+        x = a[(root[a] != root[a + step]) & ((i[a] == j[a]) | (block[a] != block[a + step]))]
+        apart = n[x].astype(np.int64) + n[x + step] - 2 * np.minimum(rest[x], rest[x + step]).astype(np.int64)
+        yield x[_reachable(n[x], n[x + step], apart, percent)], step
+        step += 1
+
+
 def _changes(table: pa.Table, keys: list[str]) -> np.ndarray:
     """Whether each row but the first has other keys than the one before."""
     changed = np.zeros(max(0, table.num_rows - 1), dtype=bool)
