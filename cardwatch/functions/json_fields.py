@@ -31,13 +31,15 @@ def parse_object(text_col: str) -> Column:
     """VARIANT of a JSON object, or NULL when the text is not exactly one JSON object.
 
     The parser ignores what follows a complete value, so the text is parsed as the
-    first of two array elements, which leaves nothing after it unread.
+    first of two array elements.  The second is the text's own hash, which no text can
+    hold to end the array early.
     """
     trimmed = f"trim(BOTH ' \\t\\n\\r' FROM {text_col})"
+    seal = f"hex(xxhash64({text_col}))"
     return F.expr(
         f"CASE WHEN startswith({trimmed}, '{{') AND endswith({trimmed}, '}}') "
-        f"THEN element_at(transform(array(try_parse_json(concat('[', {text_col}, ',0]'))), "
-        f"p -> CASE WHEN try_variant_get(p, '$[1]', 'string') = '0' AND p:[2] IS NULL "
+        f"THEN element_at(transform(array(try_parse_json(concat('[', {text_col}, ',\"', {seal}, '\"]'))), "
+        f"p -> CASE WHEN try_variant_get(p, '$[1]', 'string') = {seal} AND p:[2] IS NULL "
         f"THEN try_variant_get(p, '$[0]', 'variant') END), 1) END"
     )
 
@@ -65,14 +67,21 @@ def number_field(v: str, name: str) -> Column:
     return F.expr(f"CASE WHEN {_NUMBER.format(v=f)} THEN try_variant_get({v}, '$.{name}', 'double') END")
 
 
-def money_field(v: str, name: str, precision: int = 12, scale: int = 2) -> Column:
+def money_field(v: str, name: str, precision: int = 12, scale: int = 2, text_col: str | None = None) -> Column:
     """Exact money from a JSON string or number whose text is plain digits with at
-    most ``scale`` decimals; anything else (NaN, signs, commas, extra decimals) is NULL."""
+    most ``scale`` decimals; anything else (NaN, signs, commas, extra decimals, exponents) is NULL.
+
+    A parsed number has lost the zeros at its end; ``text_col``, the payload, still shows them.
+    """
     f = field(v, name)
     txt = f"try_variant_get({v}, '$.{name}', 'string')"
     pattern = MONEY_TEXT.replace("{0,2}", "{0,%d}" % scale).replace("{1,10}", "{1,%d}" % (precision - scale))
+    number = f"(schema_of_variant({f}) = 'BIGINT' OR schema_of_variant({f}) LIKE 'DECIMAL%')"
+    if text_col:
+        longer = _sql_literal(rf'"{name}"\s*:\s*[0-9]+(\.[0-9]{{{scale + 1},}}|[0-9.]*[eE])')
+        number = f"({number} AND NOT {text_col} RLIKE '{longer}')"
     return F.expr(
-        f"CASE WHEN (schema_of_variant({f}) = 'STRING' OR {_NUMBER.format(v=f)}) "
+        f"CASE WHEN (schema_of_variant({f}) = 'STRING' OR {number}) "
         f"AND {txt} RLIKE '{_sql_literal(pattern)}' THEN CAST({txt} AS DECIMAL({precision},{scale})) END"
     )
 

@@ -21,7 +21,7 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
     v = "__alert"
     df = messages.withColumn(v, J.parse_object("msg_value"))
     obj = F.col(v).isNotNull()
-    score = J.money_field(v, "fraud_score", precision=4, scale=3)
+    score = J.money_field(v, "fraud_score", precision=4, scale=3, text_col="msg_value")
     alert_type = F.when(~J.present(v, "alert_type"), F.lit("fraud_suspected")).otherwise(J.string_field(v, "alert_type"))
     version = F.when(~J.present(v, "schema_version"), F.lit(1)).otherwise(J.int_field(v, "schema_version"))
     fields = F.struct(
@@ -30,7 +30,7 @@ def decode_alert_messages(messages: DataFrame) -> DataFrame:
         F.when(obj, alert_type).alias("alert_type"),
         F.when(obj & score.between(0, 1), score).alias("fraud_score"),
         F.when(obj, J.string_array_field(v, "rules_triggered")).alias("rules_triggered"),
-        F.when(obj, J.money_field(v, "transaction_amount")).alias("transaction_amount"),
+        F.when(obj, J.money_field(v, "transaction_amount", text_col="msg_value")).alias("transaction_amount"),
         F.when(obj, J.timestamp_field(v, "detected_at")).alias("detected_at"),
         F.when(obj, version).alias("schema_version"),
     )

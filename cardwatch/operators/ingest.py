@@ -53,7 +53,7 @@ def decode_payments(messages: DataFrame) -> DataFrame:
         when_obj(J.string_field(v, "customer_id")).alias("customer_id"),
         when_obj(J.string_field(v, "store_id")).alias("store_id"),
         when_obj(J.string_field(v, "product_id")).alias("product_id"),
-        when_obj(J.money_field(v, "amount")).alias("amount"),
+        when_obj(J.money_field(v, "amount", text_col="msg_value")).alias("amount"),
         when_obj(currency).alias("currency"),
         when_obj(J.string_field(v, "payment_method")).alias("payment_method"),
         when_obj(J.number_field(v, "latitude")).alias("latitude"),

@@ -8,20 +8,32 @@ from pyspark.sql import functions as F
 
 from cardwatch.functions.common import to_decimal
 from cardwatch.functions.json_fields import parse_object
-from cardwatch.operators import anomaly
+from cardwatch.operators import anomaly, ingest
 from cardwatch.plans import ingestion, streams
+from cardwatch.sources.schemas import ENVELOPE
 from cardwatch.sources.tables import use_utc
 
 
 @pytest.mark.parametrize("text, valid", [
     ('{"a":1}', True), (' {"a":{"b":[1,2]}} ', True), ('{"a":1,"a":2}', True), ('{"a":1} {"b":2}', False), ('{"a":1}}', False),
-    ('{"a":1} junk }', False), ('{"a":1},{"b":2}', False), ('{"a":1}] junk }', False), ("[1]", False), ('{"a":', False)])
+    ('{"a":1} junk }', False), ('{"a":1},{"b":2}', False), ('{"a":1}] junk }', False), ('{"a":1},0] junk }', False),
+     ("[1]", False), ('{"a":', False)])
 def test_exactly_one_object(spark, text, valid):
     use_utc(spark)
     found = spark.createDataFrame([(text,)], "t string").select(parse_object("t").isNotNull()).first()[0]
     assert bool(found) == valid
 
 
+@pytest.mark.parametrize("amount, valid", [
+    ("10.50", True), ("10.5", True), ("10", True), ('"10.50"', True), ('"10."', True), ("10.500", False), ("1e2", False),
+    ("1.5E1", False), ('"1e2"', False), ('"10.500"', False), ("-1.00", False)])
+def test_amounts_as_sent(spark, amount, valid):
+    use_utc(spark)
+    messages = [f'{{"transaction_id":"t","amount":{amount}}}']
+    rows = spark.createDataFrame([("k", m, "t", 0, 0, None) for m in messages], ENVELOPE)
+    assert (ingest.decode_transactions(rows).first().amount is not None) == valid
+
+
 def test_large_amounts_are_rounded(spark):
     row = spark.range(1).select(to_decimal(F.lit(9999999999.995), 14, 2)).first()
     assert str(row[0]) in ("9999999999.99", "10000000000.00")
