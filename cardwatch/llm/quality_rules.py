@@ -121,7 +121,7 @@ def fit(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200,
         share = (weights[1].sum() + 1) / (counts.sum() + 2)
         logs = np.einsum("crv,prv->cp", np.log(table), given) + np.log([[1 - share], [share]])
         before, good = good, 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -500, 500)))
-        if np.abs(good - before).max() < 1e-6:
+        if np.abs(good - before).max(initial=0) < 1e-6:
             break
     return float(share), table
 
