@@ -14,7 +14,7 @@ from cardwatch.functions.common import utc_date
 from cardwatch.operators import alerts as alert_ops
 from cardwatch.operators import ingest
 from cardwatch.operators import warehouse as wh
-from cardwatch.sources.sinks import append_missing, read_if_exists
+from cardwatch.sources.sinks import append_missing, read_if_exists, replace_partitions
 from cardwatch.sources.tables import materialize, new_run_dir, read_table, use_utc
 
 KEPT_DAYS = 30
@@ -58,11 +58,7 @@ def update_history(spark: SparkSession, root: str, messages: DataFrame, alert_me
     # At most two places a day, however many transactions there are.
     places = changed.select(*PLACE).union(replaced.select(*PLACE)).distinct()
     untouched = stored.join(F.broadcast(places), PLACE).join(replaced.select("transaction_id"), "transaction_id", "left_anti")
-    content = materialize(untouched.unionByName(changed))
-    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PLACE).parquet(path)
-    nothing = spark.createDataFrame([], content.drop(*PLACE).schema)
-    for place in places.join(content.select(*PLACE).distinct(), PLACE, "left_anti").collect():
-        nothing.write.mode("overwrite").parquet(f"{path}/tier={place.tier}/event_date={place.event_date}")
+    replace_partitions(untouched.unionByName(changed), places, path)
     return spark.read.parquet(path)
 
 

@@ -18,8 +18,9 @@ from cardwatch.operators import incremental, ingest, reference
 from cardwatch.operators import warehouse as wh
 from cardwatch.operators.joins import bounded_broadcast
 from cardwatch.functions.common import date_key, utc_date
+from cardwatch.plans import quality
 from cardwatch.plans.warehouse import TABLES, Warehouse, built_warehouse, full_build, raw_bronze, write_calendar
-from cardwatch.sources.sinks import append_missing, write_and_read
+from cardwatch.sources.sinks import append_missing, replace_partitions, write_and_read
 from cardwatch.sources.tables import materialize, new_run_dir, read_table, use_utc
 
 DEFAULT_CUT = "2026-03-16 00:00:00"
@@ -159,7 +160,7 @@ def refresh_customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_prune(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_RETENTION_AS_OF) -> DataFrame:
-    """Store bronze payments and alerts, then delete rows older than each table's retention."""
+    """Store bronze payments, alerts and the quality log, then delete rows older than each table's retention."""
     msgs, amsgs = _messages(spark, data_dir)
     root = new_run_dir(spark, "retention")
     tables = {
@@ -169,12 +170,26 @@ def retention_prune(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_RET
     out = []
     for name, rows in tables.items():
         path = f"{root}/{name}"
-        stored = write_and_read(spark, rows, path)
-        kept = rewrite(spark, incremental.retain(stored, "broker_ts", _ts(as_of), RETENTION_DAYS[name]), path)
+        rows.withColumn("day", utc_date("broker_ts")).write.partitionBy("day").parquet(path)
+        kept = prune(spark, path, "broker_ts", as_of, RETENTION_DAYS[name])
         out.append(kept.select(F.lit(name).alias("table_name"), "kafka_partition", "kafka_offset", "broker_ts"))
+    log = quality.quality_report(spark, data_dir).withColumn("day", utc_date("checked_at"))
+    log.write.partitionBy("day").parquet(f"{root}/quality_log")
+    prune(spark, f"{root}/quality_log", "checked_at", as_of, RETENTION_DAYS["quality_log"])
     return reduce(DataFrame.unionByName, out)
 
 
+def prune(spark: SparkSession, path: str, time_col: str, as_of: str, days: int) -> DataFrame:
+    """Delete a table's rows strictly older than ``days`` before ``as_of`` and return the table.
+
+    The table is partitioned by ``day``, the date of ``time_col``; later days are neither read nor written.
+    """
+    last = utc_date(_ts(as_of) - F.expr(f"INTERVAL {days} DAYS"))
+    old = spark.read.parquet(path).filter(F.col("day") <= last)
+    replace_partitions(incremental.retain(old, time_col, _ts(as_of), days), materialize(old.select("day").distinct()), path)
+    return spark.read.parquet(path)
+
+
 # -- J4 .. J6: star schema -----------------------------------------------------------
 
 

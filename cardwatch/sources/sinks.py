@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardwatch.sources.tables import materialize
+
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
@@ -105,3 +107,17 @@ def append_missing_by_partition(spark: SparkSession, rows: DataFrame, path: str,
         batch.write.mode("append").partitionBy(partition_col).parquet(path)
     finally:
         cached.unpersist()
+
+
+def replace_partitions(content: DataFrame, places: DataFrame, path: str) -> None:
+    """Make ``content`` all that the partitions listed in ``places`` hold; others are not touched.
+
+    ``places`` has the partition columns, in order.  A partition left without rows stays as
+    a folder with an empty file.
+    """
+    keys = places.columns
+    content = materialize(content)
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    nothing = content.sparkSession.createDataFrame([], content.drop(*keys).schema)
+    for place in places.join(content.select(*keys).distinct(), keys, "left_anti").collect():
+        nothing.write.mode("overwrite").parquet("/".join([path, *[f"{k}={place[k]}" for k in keys]]))

@@ -50,6 +50,21 @@ def test_retention_keeps_the_boundary(spark):
     assert [r.id for r in incremental.retain(df, "ts", F.lit(as_of), 30).collect()] == [1]
 
 
+def test_pruning_leaves_later_days_alone(spark, scratch):
+    """Rows on both sides of the boundary within one day, a day that empties and one that stays."""
+    hours = (-30, -1, 0, 1, 40)
+    rows = spark.createDataFrame([(h, T + dt.timedelta(hours=h)) for h in hours], "id int, checked_at timestamp")
+    rows.withColumn("day", F.to_date("checked_at")).coalesce(1).write.partitionBy("day").parquet(f"{scratch}/log")
+
+    def files(day):
+        return sorted(os.listdir(f"{scratch}/log/day={(T + dt.timedelta(hours=day)).date()}"))
+
+    later = files(40)
+    kept = loads.prune(spark, f"{scratch}/log", "checked_at", str((T + dt.timedelta(days=7)).replace(tzinfo=None)), 7)
+    assert sorted(r.id for r in kept.collect()) == [0, 1, 40]
+    assert files(40) == later
+
+
 def test_surrogate_keys_are_stable_and_new_keys_grow(spark, scratch):
     first = spark.createDataFrame([("c1", "A"), ("c2", "B")], "customer_id string, name string")
     dim = reference.number_rows(first, "customer_id", 0).withColumnRenamed("_n", "customer_key")
