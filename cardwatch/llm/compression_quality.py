@@ -6,12 +6,16 @@ from how much longer the second makes it than the first, relative to both, and f
 how far it can be compressed at all (text that repeats itself shrinks to little with
 either), through a logistic curve fitted to other labelled texts.
 
+A short text says little, so its measures count for less: the score starts at the share
+of good labels and moves away from it as the text gets longer.  The curve is fitted to
+short pieces of the labelled texts too.
+
 Texts are compressed whole, in pieces, as a dictionary only helps the first stretch of
 its input.  The model is fitted on a bounded sample: at most SAMPLE labelled rows of
 each label, chosen by hash.
 
-Cases: a null or empty text counts as one that compresses to nothing, with no difference.  If a label has too few texts to build a dictionary, every score is the share of good
-labels.
+Cases: a null or empty text scores the share of good labels.  If a label has too few texts
+to build a dictionary, every text does.  An input column named ``score`` is replaced.
 """
 
 from __future__ import annotations
@@ -30,31 +34,38 @@ PIECE = 256
 DICTIONARY = 1 << 16
 LEVEL = 3
 PREDICT_FROM = 0.7
+# A text of so many bytes moves the score half as far as a very long one.
+HALF_WEIGHT = 100
+PIECE_LENGTHS = (5, 10, 20, 40, 80, 160)
 
 
 @dataclass(frozen=True)
 class Model:
     good: bytes
     bad: bytes
-    weights: tuple[float, float, float]
+    weights: np.ndarray
+    start: float  # the log odds of a text that says nothing
 
     def scores(self, measures: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(measures @ self.weights[:2] + self.weights[2], -500, 500)))
+        return 1 / (1 + np.exp(-np.clip(measures @ self.weights + self.start, -500, 500)))
 
 
 def measures(texts: list[str | None], good: bytes, bad: bytes) -> np.ndarray:
-    """Of each text's compressed lengths: (bad - good) / (bad + good), and good / full length."""
+    """Of each text's compressed lengths: (bad - good) / (bad + good), good / full length, and 1.
+
+    All three are scaled by how much the text's length says, from 0 (nothing) to 1.
+    """
     coders = []
     for data in (good, bad):
         table = zstandard.ZstdCompressionDict(data)
         table.precompute_compress(level=LEVEL)
         coders.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=table, write_content_size=False, write_dict_id=False))
-    out = np.zeros((len(texts), 2))
+    out = np.zeros((len(texts), 3))
     for k, text in enumerate(texts):
         data = (text or "").encode()
         if data:
             a, b = (sum(len(coder.compress(data[at:at + PIECE])) for at in range(0, len(data), PIECE)) for coder in coders)
-            out[k] = (b - a) / (b + a), a / len(data)
+            out[k] = np.array([(b - a) / (b + a), a / len(data), 1]) * len(data) / (len(data) + HALF_WEIGHT)
     return out
 
 
@@ -70,16 +81,26 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
             .select("quality", "text").collect())
     texts = {q: sorted(r["text"] for r in rows if r["quality"] == q) for q in (0, 1)}
     share = (counts.get(1, 0) + 1) / (counts.get(0, 0) + counts.get(1, 0) + 2)
-    always = float(np.log(share / (1 - share)))
+    start = float(np.log(share / (1 - share)))
     try:
         # Every other text builds the dictionary, the rest fit the curve.
         bad, good = (_dictionary(texts[q][::2]) for q in (0, 1))
     except zstandard.ZstdError:
-        return Model(b"", b"", (0.0, 0.0, always))
-    x = [measures(texts[q][1::2], good, bad) for q in (0, 1)]
+        return Model(b"", b"", np.zeros(3), start)
+    x = [measures(texts[q][1::2] + _short_pieces(texts[q][1::2]), good, bad) for q in (0, 1)]
     if not min(map(len, x)):
-        return Model(b"", b"", (0.0, 0.0, always))
-    return Model(good, bad, _logistic(np.concatenate(x), np.repeat([0.0, 1.0], list(map(len, x))), share))
+        return Model(b"", b"", np.zeros(3), start)
+    return Model(good, bad, _logistic(np.concatenate(x), np.repeat([0.0, 1.0], list(map(len, x))), share, start), start)
+
+
+def _short_pieces(texts: list[str]) -> list[str]:
+    """One piece of each text, from different places and of different lengths."""
+    pieces = []
+    for k, text in enumerate(texts):
+        length = PIECE_LENGTHS[k % len(PIECE_LENGTHS)]
+        at = k * 7919 % max(1, len(text) - length)
+        pieces.append(text[at:at + length])
+    return pieces
 
 
 def _dictionary(texts: list[str]) -> bytes:
@@ -91,17 +112,17 @@ def _dictionary(texts: list[str]) -> bytes:
     return zstandard.train_dictionary(DICTIONARY, pieces).as_bytes()
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, share: float) -> tuple[float, float, float]:
-    """Weights and intercept by Newton's method, with ``share`` of the weight on label 1."""
+def _logistic(x: np.ndarray, y: np.ndarray, share: float, start: float) -> np.ndarray:
+    """Weights by Newton's method, with ``share`` of the weight on label 1 and a fixed intercept."""
     spread = np.maximum(x.std(axis=0), 1e-9)
-    rows = np.column_stack([x / spread, np.ones(len(x))])
+    rows = x / spread
     weight = np.where(y == 1, share / y.mean(), (1 - share) / (1 - y.mean()))
-    at = np.zeros(3)
+    at = np.zeros(x.shape[1])
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(rows @ at, -30, 30)))
-        bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(3)
+        p = 1 / (1 + np.exp(-np.clip(rows @ at + start, -30, 30)))
+        bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + 0.01 * np.eye(len(at))
         at = at + np.linalg.solve(bend, rows.T @ (weight * (y - p)) - 0.01 * at)
-    return float(at[0] / spread[0]), float(at[1] / spread[1]), float(at[2])
+    return at / spread
 
 
 def scored(docs: DataFrame, model: Model) -> DataFrame:
@@ -112,7 +133,7 @@ def scored(docs: DataFrame, model: Model) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         m = shared.value
-        x = measures(texts.to_pylist(), m.good, m.bad) if m.good else np.zeros((len(texts), 2))
+        x = measures(texts.to_pylist(), m.good, m.bad) if m.good else np.zeros((len(texts), 3))
         return pa.array(m.scores(x))
 
     return docs.withColumn("score", score("text"))
