@@ -7,9 +7,12 @@ reject as a whole: card numbers with a wrong check digit, or a phone number that
 into the number after it.
 
 Only words with a digit or an @ can be part of a span, so every other word splits the
-chain and the runs between them are decoded exactly, in batches.
+chain and the runs between them are decoded exactly, in batches.  The two words before a
+run with seven digits or more count as well: "order" speaks against a card number, "call"
+for a phone number without a country code.
 
-Positions are code points, ends exclusive.  A null text is empty and has no spans.
+Positions are code points, ends exclusive.  A null text is empty and has no spans.  ``find``
+replaces an input column named ``spans``; ``masked`` keeps all columns but the text as they are.
 """
 
 from __future__ import annotations
@@ -31,6 +34,7 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 EMAIL_BEFORE = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+DATE = re.compile(r"(?:19|20)[0-9]{2}([-/.])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([-/.])[0-9]{1,2}\2(?:19|20)[0-9]{2}")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 # Made-up sentences; spans are marked as [kind:text].
@@ -74,6 +78,30 @@ room 101, floor 2, 4th street 15b
 chapter 4 section 2.1.3 table 12
 timestamp 1700000000 or 1700000000123
 stock 0001 0002 0003 0004 in rows
+values 020 7946 0958 and 030 901820
+part 555-0142 or 212-555-0142
+""".strip()
+
+# Made-up numbers that only the words before them tell apart.  Here these words are learned;
+# the examples above are learned without them.
+IN_CONTEXT = """
+order 1234567890123456 order number 9807123456789012 order 4929 1234 5678 9012
+invoice 5100112233445566 invoice number 6011000011112222
+tracking 7420123412341234 tracking number 8123456712345678
+parcel 4000123456789010 shipment 2720123456781234
+serial 3530111333300000 serial number 1234567890123456
+ticket 9807123456789012 reference 5555123412341234 batch 4929123456789012
+timestamp 1700000000123456 transaction 8123456712345678
+card [card:4929 1234 5678 9012] card number [card:9807123456789012]
+visa [card:4000123456789010] mastercard [card:5100112233445566]
+call [phone:020 7946 0958] call [phone:212-555-0142] call [phone:(212) 555-0142]
+phone [phone:030 901820] phone number [phone:020 7946 0111] phone [phone:555-0142]
+mobile [phone:07700 900123] mobile number [phone:07700900456]
+tel [phone:030 901820] tel [phone:(212) 555-0177] telephone [phone:020 7946 0222]
+ring [phone:0161 496 0123] dial [phone:555-0199] dial [phone:01 99 00 12 34]
+fax [phone:030 901821] fax [phone:212-555-0143] whatsapp [phone:07700 900789]
+order 555-0142 order number 020 7946 0958 part number 212-555-0142 serial number 030 901820
+call 2024-03-05 phone 12.05.2023 dial 2023/12/24 mobile 1999-10-31 tel 1.12.2021
 """.strip()
 
 STATES = ["O", *(f"{at}-{kind}" for kind in KINDS for at in "BI")]
@@ -128,6 +156,7 @@ def shape_features(word: str) -> tuple[str, ...]:
     """What the model sees of a word: its shape, and how long its digits are."""
     octets = word.split(".")
     address = len(octets) == 4 and all(re.fullmatch("[0-9]{1,3}", p) and int(p) < 256 for p in octets)
+    date = bool(DATE.fullmatch(word))
     word = re.sub(r"[^\W\d_]+", "a", word)
     runs = [len(r) for r in re.findall(r"[0-9]+", word)]
     short = re.sub(r"(a?d)+a?", lambda m: m[0] if len(m[0]) < 4 else "mix", re.sub(r"[0-9]+", "d", word))
@@ -135,7 +164,15 @@ def shape_features(word: str) -> tuple[str, ...]:
     size = next((str(k) for k in (0, 3, 7, 11, 15, 19) if digits <= k), "more")
     return f"shape {short[:24]}", f"digits {size}", f"shape {short[:24]} digits {size}", \
         f"longest {min(max(runs, default=0), 20)}", f"first {short[:1]}", f"at {'@' in word} dots {min(word.count('.'), 4)}", \
-        f"address {address}"
+        f"address {address}", f"date {date}"
+
+
+def context_features(before: list[str], digits: int) -> tuple[str, ...]:
+    """What the model sees of the words before a run, which has so many digits."""
+    if digits < 7:
+        return ()
+    size = "up to 15" if digits <= 15 else "up to 19" if digits <= 19 else "more"
+    return tuple(f"after {word.strip('.,:;#()').lower()} digits {size}" for word in before[-2:])
 
 
 @dataclass(frozen=True)
@@ -147,41 +184,50 @@ class Model:
     moves: np.ndarray
 
     def scores(self, word: str) -> np.ndarray:
-        known = [self.features[f] for f in shape_features(word) if f in self.features]
-        return self.weights[known].sum(axis=0)
+        return self.total(shape_features(word))
 
+    def total(self, features: tuple[str, ...]) -> np.ndarray:
+        return self.weights[[self.features[f] for f in features if f in self.features]].sum(axis=0)
 
-def labelled_runs(examples: str) -> list[tuple[list[str], list[int]]]:
-    """Runs of words that can be part of a span, with their states."""
+
+def labelled_runs(examples: str, in_context: bool = False) -> list[tuple[list[str], list[int], tuple[str, ...]]]:
+    """Runs of words that can be part of a span, with their states and context features."""
     runs = []
+
+    def close():
+        if words:
+            digits = sum(map(str.isdigit, "".join(words)))
+            runs.append((words, states, context_features(before, digits) if in_context else ()))
+
     for line in examples.splitlines():
-        run: tuple[list[str], list[int]] = ([], [])
+        before, words, states = [], [], []
         for kind, inside, outside in re.findall(r"\[(\w+):([^\]]*)\]|([^\s\[]+)", line):
             for k, word in enumerate((inside or outside).split()):
                 start, end = core(word)
                 if not re.search(r"[0-9@]", word):
-                    runs.append(run)
-                    run = ([], [])
+                    close()
+                    before, words, states = [*(before if not words else []), word], [], []
                 elif start < end:
-                    run[0].append(word[start:end])
-                    run[1].append(STATES.index(f"{'I' if k else 'B'}-{kind}") if kind else 0)
-        runs.append(run)
-    return [r for r in runs if r[0]]
+                    words.append(word[start:end])
+                    states.append(STATES.index(f"{'I' if k else 'B'}-{kind}") if kind else 0)
+        close()
+    return runs
 
 
-def train(examples: str = EXAMPLES, steps: int = 300, rate: float = 0.2, shrink: float = 0.02) -> Model:
+def train(examples: str = EXAMPLES, in_context: str = IN_CONTEXT, steps: int = 300, rate: float = 0.2,
+          shrink: float = 0.02) -> Model:
     """Maximise the likelihood of the labelled runs by gradient ascent over all runs at once."""
-    runs = labelled_runs(examples)
-    names = sorted({f for words, _ in runs for w in words for f in shape_features(w)})
+    runs = labelled_runs(examples) + labelled_runs(in_context, True)
+    names = sorted({f for words, _, around in runs for f in [*around, *(f for w in words for f in shape_features(w))]})
     index = {f: k for k, f in enumerate(names)}
-    longest, n = max(len(w) for w, _ in runs), len(STATES)
+    longest, n = max(len(w) for w, _, _ in runs), len(STATES)
     shape = (len(runs), longest)
     there, gold = np.zeros(shape, bool), np.zeros(shape, int)
     seen = np.zeros((*shape, len(names)))
-    for r, (words, states) in enumerate(runs):
+    for r, (words, states, around) in enumerate(runs):
         there[r, :len(words)], gold[r, :len(words)] = True, states
         for k, word in enumerate(words):
-            seen[r, k, [index[f] for f in shape_features(word)]] = 1
+            seen[r, k, [index[f] for f in (*shape_features(word), *around)]] = 1
     # Within a span the inside state follows the first or an inside state of its kind.
     allowed = np.array([[not b.startswith("I") or a[2:] == b[2:] for b in STATES] for a in STATES])
     weights, moves = np.zeros((len(names), n)), np.zeros((n, n))
@@ -235,6 +281,8 @@ def decode(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
 
 _MARKS = np.zeros(256, dtype=np.int64)
 _MARKS[list(b"0123456789@")] = 1
+_DIGITS = _MARKS.copy()
+_DIGITS[ord("@")] = 0
 
 
 def model_spans(texts: pa.Array, model: Model) -> Iterator[list[tuple[int, int, int]]]:
@@ -261,6 +309,14 @@ def model_spans(texts: pa.Array, model: Model) -> Iterator[list[tuple[int, int,
         at = np.stack([scores(w) if len(w) < 100 else model.scores(w) for w in words])
         cuts = np.flatnonzero(np.concatenate([[True], (np.diff(chosen) > 1) | (np.diff(row) > 0), [True]]))
         lengths = np.diff(cuts)
+        digits = np.concatenate([[0], np.cumsum(_DIGITS[data])])
+        in_run = digits[ends[chosen[cuts[1:] - 1]]] - digits[starts[chosen[cuts[:-1]]]]
+        for k in np.flatnonzero(in_run >= 7):
+            w = chosen[cuts[k]]
+            # No known word is longer than 40 bytes.
+            before = [data[starts[b]:min(ends[b], starts[b] + 40)].tobytes().decode(errors="replace")
+                      for b in range(max(first[row[cuts[k]]], w - 2), w)]
+            at[cuts[k]:cuts[k + 1]] += model.total(context_features(before, int(in_run[k])))
         states = np.zeros(len(chosen), dtype=int)
         for length in np.unique(lengths):
             where = cuts[:-1][lengths == length][:, None] + np.arange(length)
@@ -273,8 +329,8 @@ def model_spans(texts: pa.Array, model: Model) -> Iterator[list[tuple[int, int,
     yield from found
 
 
-def find(docs: DataFrame, model: Model | None = None) -> DataFrame:
-    """``docs`` with ``spans``: kind, start, end, and whether a pattern found it.
+def find(docs: DataFrame, model: Model | None = None, name: str = "spans") -> DataFrame:
+    """``docs`` with the column ``name``: kind, start, end, and whether a pattern found it.
 
     Sorted by kind, in the order of KINDS, then start.  The model's spans do not overlap
     those of the patterns.
@@ -294,12 +350,12 @@ def find(docs: DataFrame, model: Model | None = None) -> DataFrame:
         return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                                  ("end", pa.int32()), ("by_pattern", pa.bool_())])))
 
-    return docs.withColumn("spans", spans("text"))
+    return docs.withColumn(name, spans("text"))
 
 
 def masked(docs: DataFrame, model: Model | None = None) -> DataFrame:
     """``docs`` with every span replaced by its kind in angle brackets, as in ``<email>``."""
-    order = F.array_sort("spans", lambda a, b: a["start"] - b["start"])
+    order = F.array_sort("_personal", lambda a, b: a["start"] - b["start"])
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cut(done, span):
@@ -310,7 +366,8 @@ def masked(docs: DataFrame, model: Model | None = None) -> DataFrame:
 
     clean = F.aggregate(order, start, cut, lambda done: F.concat(
         F.array_join(done["parts"], ""), F.substring("text", done["at"] + 1, F.char_length("text"))))
-    return find(docs, model).withColumn("text", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("spans")
+    return find(docs, model, "_personal").withColumn(
+        "text", F.when(F.size("_personal") > 0, clean).otherwise(F.col("text"))).drop("_personal")
 
 
 def personal_data(spark, data_dir: str) -> DataFrame:
