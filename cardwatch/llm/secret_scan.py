@@ -7,7 +7,7 @@ set as a password.  Most candidates are harmless: hashes, numbers, names, certif
 words.  The forest judges each by its length, its characters and how often their kind changes,
 how much of it dictionary words cover, the file's path and the words before it.
 
-The dictionary is counted from all texts: the DICTIONARY_WORDS words found in most of them.
+The dictionary is counted from all texts: up to DICTIONARY_WORDS words found in most of them.
 
 Cases: a null or empty text has no candidates.  A null path counts as an ordinary one.  Without
 any dictionary word, frequent letter pairs alone tell what reads like words.  Input columns
@@ -26,7 +26,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from cardwatch.sources.tables import bound_batches, read_table
+from cardwatch.sources.tables import Workspace, bound_batches, read_table
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]|-(?!----))*+)-----END [A-Z0-9 ]+-----")
@@ -45,10 +45,25 @@ FINDINGS = T.ArrayType(T.StructType([
 
 
 def dictionary(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The ``size`` words of 4 to 15 letters that stand in most texts, at least in two."""
+    """The words of 4 to 15 letters that stand in most texts, at least in two: ``size`` of them at most.
+
+    Words are taken in whole levels, each of about equally common words, from the top until
+    the next level no longer fits.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?<!\pL)\pL{4,15}(?!\pL)"), F.lit(0)))
     counts = docs.select(F.explode(words).alias("word")).groupBy("word").count().where("count > 1")
-    return frozenset(r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(size).collect())
+    with Workspace(docs.sparkSession, "dictionary") as work:
+        leveled = work.save(counts.select("word", F.floor(16 * F.log2("count")).alias("level")))
+        # Counts are below 2 ** 63, so there are about a thousand levels at most.
+        room, lowest = size, None
+        for row in sorted(leveled.groupBy("level").count().collect(), reverse=True):
+            room -= row["count"]
+            if room < 0:
+                break
+            lowest = row["level"]
+        if lowest is None:
+            return frozenset()
+        return frozenset(row["word"] for row in leveled.where(F.col("level") >= lowest).select("word").collect())
 
 
 def covered(lower: str, words: frozenset[str]) -> float:
