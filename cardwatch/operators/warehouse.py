@@ -46,11 +46,11 @@ def attach_alert_score(txns: DataFrame, valid_alerts: DataFrame) -> DataFrame:
 
 def latest_bronze_per_transaction(bronze: DataFrame) -> DataFrame:
     """One bronze row per transaction id: the greatest (broker_ts, partition, offset)."""
-    parsed = bronze.withColumn("p", F.from_json("raw_payload", PAYLOAD_SCHEMA))
-    cols = [c for c in parsed.columns]
-    order = F.struct("broker_ts", "kafka_partition", "kafka_offset")
+    order = ["broker_ts", "kafka_partition", "kafka_offset"]
+    # The aggregate moves whole rows, so the payload goes along only once, as parsed fields.
+    parsed = bronze.select(F.from_json("raw_payload", PAYLOAD_SCHEMA).alias("p"), "event_timestamp", "ingested_at", *order)
     best = (parsed.groupBy(F.col("p.transaction_id").alias("_tid"))
-            .agg(F.max_by(F.struct(*cols), order).alias("r")))
+            .agg(F.max_by(F.struct(*parsed.columns), F.struct(*order)).alias("r")))
     return best.select("r.*")
 
 

@@ -1,7 +1,7 @@
 """Silver and gold tables as DataFrames over a folder of raw tables.
 
 These functions compose the same operators the warehouse refresh job writes,
-without storing anything, so a single table can be inspected or tested on its
+without keeping a warehouse, so a single table can be inspected or tested on its
 own: ``clean_transactions(spark, data_dir)`` is what the refresh would store in
 ``clean_transactions`` after loading every message of ``data_dir``.
 """
@@ -16,7 +16,7 @@ from cardwatch.operators import alerts as alert_ops
 from cardwatch.operators import ingest, reports
 from cardwatch.operators import warehouse as wh
 from cardwatch.plans.warehouse import PUBLIC_COLUMNS, raw_bronze
-from cardwatch.sources.tables import read_table, use_utc
+from cardwatch.sources.tables import new_run_dir, read_table, use_utc, written
 
 DEFAULT_SEVERITY_AS_OF = "2026-03-31 00:00:00"
 DEFAULT_RECENT_AS_OF = "2026-03-18 23:00:00"
@@ -70,12 +70,22 @@ def dim_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.dim_store(silver(spark, data_dir))
 
 
-def _facts(spark: SparkSession, data_dir: str):
+def layers(spark: SparkSession, data_dir: str):
+    """Silver, customer statistics, transaction facts and alert facts.
+
+    Bronze, silver and the statistics each feed several tables, so they are stored once.
+    """
     bronze, balerts = _bronze(spark, data_dir)
-    s = wh.clean_transactions(bronze, balerts)
-    dim_c = wh.dim_customer(wh.customer_stats(s, _names(bronze)))
-    facts = wh.fact_transactions(s, dim_c, wh.dim_store(s))
-    alert_facts = wh.fact_alerts(wh.clean_alerts(balerts), dim_c)
+    root = new_run_dir(spark, "layers")
+    bronze = written(bronze, f"{root}/bronze")
+    s = written(wh.clean_transactions(bronze, balerts), f"{root}/silver")
+    stats = written(wh.customer_stats(s, _names(bronze)), f"{root}/stats")
+    dim_c = wh.dim_customer(stats)
+    return s, stats, wh.fact_transactions(s, dim_c, wh.dim_store(s)), wh.fact_alerts(wh.clean_alerts(balerts), dim_c)
+
+
+def _facts(spark: SparkSession, data_dir: str):
+    s, _, facts, alert_facts = layers(spark, data_dir)
     return s, facts, alert_facts
 
 

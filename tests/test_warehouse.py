@@ -140,6 +140,16 @@ def test_daily_fraud_and_hourly_sales_definitions(spark, data_root):
     assert hourly == facts.count()
 
 
+def test_tables_built_on_silver_do_not_decode_the_messages_again(spark, scratch):
+    from .helpers import messages, payment
+
+    messages(spark, [payment(0, 0), payment(1, 60)]).write.parquet(f"{scratch}/payment_messages.parquet")
+    messages(spark, []).write.parquet(f"{scratch}/alert_messages.parquet")
+    for table in marts.layers(spark, scratch)[:3]:
+        assert not [f for f in table.inputFiles() if "payment_messages" in f]
+        assert table.count() in (1, 2)
+
+
 def test_attach_alert_score_threshold(spark):
     txns = spark.createDataFrame([("a",), ("b",), ("c",)], "transaction_id string")
     alerts = spark.createDataFrame([("a", "0.700"), ("b", "0.701"), ("b", "0.200"), ("z", "0.990")],
