@@ -110,3 +110,19 @@ def test_backfill_matches_full_build(spark, data_root):
         assert r.fact_rows == full_f.get(k, 0)
         assert r.alert_rows == full_a.get(k, 0)
     assert len(counts) == 7
+
+
+def test_loads_decode_the_payment_messages_once(spark, scratch, monkeypatch):
+    from cardwatch.operators import ingest
+
+    from .helpers import messages, payment
+
+    messages(spark, [payment(0, 0), payment(1, 60), payment(2, 120)]).write.parquet(f"{scratch}/payment_messages.parquet")
+    messages(spark, []).write.parquet(f"{scratch}/alert_messages.parquet")
+    decoded, decode = [], ingest.decode_payments
+    monkeypatch.setattr(ingest, "decode_payments", lambda m: decoded.append(m) or decode(m))
+    cut = "2026-03-02 10:01:00"
+    missing = loads.load_missing_facts(spark, scratch, as_of="2026-03-02 10:01:30", cut=cut)
+    assert [r.transaction_id for r in missing.collect()] == ["t0001"] and len(decoded) == 1
+    assert loads.rescore_upsert(spark, scratch, cut=cut).count() == 3 and len(decoded) == 2
+    assert loads.warehouse_backfill(spark, scratch, "2026-03-02", "2026-03-02").first().fact_rows == 3 and len(decoded) == 3
