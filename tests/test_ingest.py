@@ -1,6 +1,7 @@
 """Decoding, validation, dead letters, bronze idempotency and message round trips."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,12 @@ def test_dead_letter_rates_match_validation(spark, data_root):
         assert got[key].dead_letters == n
         assert got[key].share == pytest.approx(n / per_hour[key[0]])
         assert got[key].per_second == pytest.approx(n / 3600)
+
+
+def test_decoding_is_compiled(spark):
+    """The JVM interprets generated methods over 8,000 bytes, which makes decoding several times slower."""
+    rows = messages(spark, [payment(0, 0)])
+    valid = ingest.validate_payments(ingest.decode_payments(rows)).filter("is_valid").drop("errors")
+    plan = valid._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", plan)]
+    assert sizes and max(sizes) < 8000
