@@ -58,3 +58,20 @@ def test_windows_count_all_but_open_payments(spark, data_root):
     scored = streams.stream_score(spark, f"{data_root}/sf0.001").count()
     counted = windows.agg(F.sum("transaction_count")).first()[0]
     assert scored - 10 <= counted <= scored
+
+
+@pytest.mark.parametrize("change, usual", [
+    (("", ""), True), (('"c1"', '"100000041"'), True), (('"c1"', "100000041"), False), ((":12.5", ":12.500"), False),
+    ((":12.5", ":1e2"), False), ((":1.5", ':"1.5"'), False), (("}", "} junk }"), False), (("}", ',"customer_id":7}'), False),
+    (("}", ',"customer\\u005fid":7}'), False)])
+def test_usual_messages_skip_the_careful_reading(spark, change, usual):
+    """Both ways of reading a payload agree, and only unusual ones need the slow way."""
+    use_utc(spark)
+    text = ('{"transaction_id":"t1","customer_id":"c1","store_id":"s1","amount":12.5,"latitude":1.5,"longitude":2.5,'
+            '"timestamp":"2026-03-02T00:03:32Z","schema_version":1}').replace(*change) if change[0] else None
+    text = text or '{"transaction_id":"t1","timestamp":"2026-03-02T00:03:32Z"}'
+    rows = spark.createDataFrame([("k", text, "t", 0, 0, None)], ENVELOPE)
+    assert (ingest.usual_messages(rows, "u").first().u is not None) == usual
+    careful = rows.withColumn("msg_value", F.concat("msg_value", F.lit(" ")))  # text after the object is read carefully
+    assert ingest.usual_messages(careful, "u").first().u is None
+    assert ingest.decode_transactions(rows).collect() == ingest.decode_transactions(careful).collect()
